@@ -37,6 +37,7 @@ from sparselearn.operators import samples as smp
 from sparselearn.operators import shards as sh
 from sparselearn.operators import sketches as sk
 from sparselearn.plans import datasets as ds
+from sparselearn.plans import learners as lrn
 from sparselearn.plans import training as tr
 from sparselearn.session import output_dir, read_table
 from sparselearn.sources import text as txt
@@ -550,7 +551,8 @@ def loss_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(dataset, run_id)`` of each dataset's newest finished run, and its
     last checkpoint's weights ``(dataset, feature_id, weight)``."""
-    chosen = ck.newest_finished_runs(_runs(spark, data_dir))
+    runs = _runs(spark, data_dir).where(F.col("dataset").isin(*ds.STAGED))
+    chosen = ck.newest_finished_runs(runs)
     weights = ck.latest_weights(_checkpoints(spark, data_dir), chosen).select(
         "dataset", "feature_id", "weight"
     )
@@ -870,3 +872,39 @@ def step_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         "final_loss",
         is_best.alias("best"),
     )
+
+
+# ------------------------------------------------------------ learned models
+
+
+def _staged_split(spark: SparkSession, data_dir: str, dataset: str, split: str) -> DataFrame:
+    return ds.staged_samples(spark, data_dir).where(
+        (F.col("dataset") == dataset) & (F.col("split") == split)
+    )
+
+
+def fit_spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ranking model for ``spam_urls`` from its training split alone.
+
+    Weights per feature plus one null-feature row with the intercept.
+    """
+    train_split = _staged_split(spark, data_dir, ds.SPAM, "train")
+    result = lrn.fit_logistic(train_split, iterations=30, rate=2.0)
+    path = os.path.join(output_dir(spark, "fit_spam_classifier"), "weights")
+    result.weights.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def predict_news_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated probabilities for the ``news_quality`` holdout samples.
+
+    The model (with intercept) is fitted on the training split only; the
+    holdout samples scored are those with label 0 or 1 and finite values.
+    """
+    train_split = _staged_split(spark, data_dir, ds.NEWS, "train")
+    result = lrn.fit_logistic(train_split, iterations=30, rate=1.0)
+    holdout = _staged_split(spark, data_dir, ds.NEWS, "holdout").where(
+        F.col("label").isin(0, 1)
+    )
+    scored = lrn.score_with_intercept(holdout, result.weights)
+    return scored.select("sample_id", sigmoid(F.col("margin")).alias("probability"))
