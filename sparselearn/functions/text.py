@@ -105,10 +105,18 @@ def render_line(label: Column, features: Column) -> Column:
 
 
 def format_loss(loss: Column) -> Column:
-    """A loss written with 12 significant digits, ``nan``/``inf`` spelled out."""
+    """A loss written like C's ``%.12g``: 12 significant digits, no trailing
+    zeros, ``nan``/``inf`` spelled out.
+
+    Java's ``%g`` keeps trailing zeros, so they are stripped from the digits
+    (before the exponent, if any).
+    """
+    java = F.format_string("%.12g", loss)
+    trimmed = F.regexp_replace(java, r"(\.[0-9]*?)0+(e|$)", "$1$2")
+    trimmed = F.regexp_replace(trimmed, r"\.(e|$)", "$1")
     return (
         F.when(F.isnan(loss), F.lit("nan"))
         .when(loss == F.lit(float("inf")), F.lit("inf"))
         .when(loss == F.lit(float("-inf")), F.lit("-inf"))
-        .otherwise(F.format_string("%.12g", loss))
+        .otherwise(trimmed)
     )
