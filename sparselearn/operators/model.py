@@ -26,11 +26,14 @@ def _join_hint(weights: DataFrame, strategy: str) -> DataFrame:
 
 
 def feature_counts(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Stored entries per feature: how often the L2 term is charged."""
+    """Stored entries per feature: how often the L2 term is charged.
+
+    Entries without a value are counted out, as they add no gradient.
+    """
     return (
         entries.where(F.col("feature_id").isNotNull())
         .groupBy(*keys, "feature_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count("value").alias("n"))
     )
 
 

@@ -55,7 +55,7 @@ def feature_index(sharded: DataFrame) -> DataFrame:
 
 
 def initial_residuals(entries: DataFrame, init: float = INIT_WEIGHT) -> DataFrame:
-    """Per sample under the initial model: label, residual and loss.
+    """Per sample under the initial model: label, probability and loss.
 
     Every observed feature weighs ``init``, so the margin is ``init`` times
     the sum of the sample's stored values; no model join is needed.
@@ -71,7 +71,7 @@ def initial_residuals(entries: DataFrame, init: float = INIT_WEIGHT) -> DataFram
     return per_sample.select(
         "sample_id",
         "label",
-        (F.col("label") - p).alias("residual"),
+        p.alias("probability"),
         log_loss(F.col("label"), p).alias("loss"),
     )
 
@@ -94,11 +94,10 @@ def shard_partial_deltas(
     sharded: DataFrame, step: float, reg: float = L2, init: float = INIT_WEIGHT
 ) -> DataFrame:
     """Each shard's summed update per feature under the initial model."""
-    res = initial_residuals(sharded, init).select("sample_id", "residual")
+    res = initial_residuals(sharded, init).select("sample_id", "probability")
     stored = sharded.where(F.col("feature_id").isNotNull())
-    delta = F.lit(step) * (
-        F.col("residual") * F.col("value") - F.lit(reg) * F.lit(init)
-    )
+    residual = F.col("label") - F.col("probability")
+    delta = F.lit(step) * (residual * F.col("value") - F.lit(reg) * F.lit(init))
     return (
         stored.join(res, "sample_id")
         .groupBy("shard_id", "feature_id")

@@ -91,7 +91,9 @@ def sampled_loss_estimate(
     drawn = sample_fraction(F.col("sample_id"), fraction, seed)
     per_sample = entries.groupBy("sample_id").agg(
         F.max("label").alias("label"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
+        F.coalesce(
+            F.sum(F.when(F.col("feature_id").isNotNull(), F.col("value"))), F.lit(0.0)
+        ).alias("value_sum"),
         F.max(drawn).alias("drawn"),
     )
     p = sigmoid(F.lit(init) * F.col("value_sum"))

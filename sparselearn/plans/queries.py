@@ -419,9 +419,10 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss of the initial model on each dataset: the first loss of any run."""
     entries = ds.training_entries(spark, data_dir)
+    stored = F.when(F.col("feature_id").isNotNull(), F.col("value"))
     per_sample = entries.groupBy("dataset", "sample_id").agg(
         F.max("label").alias("label"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
+        F.coalesce(F.sum(stored), F.lit(0.0)).alias("value_sum"),
     )
     p = sigmoid(F.lit(INIT_WEIGHT) * F.col("value_sum"))
     return per_sample.groupBy("dataset").agg(
@@ -501,12 +502,14 @@ def checkpoint_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("run_id", "iteration", "feature_id", "weight")
     )
     entries = ds.impression_entries(spark, data_dir)
-    samples = entries.select("sample_id").distinct().count()
+    labels = entries.groupBy("sample_id").agg(F.max("label").alias("label"))
+    samples = labels.count()
     stored = entries.where(F.col("feature_id").isNotNull())
     joined = stored.join(ckpts, "feature_id")
-    per_sample = joined.groupBy("run_id", "iteration", "sample_id").agg(
-        F.max("label").alias("label"),
-        F.sum(F.col("value") * F.col("weight")).alias("margin"),
+    per_sample = (
+        joined.groupBy("run_id", "iteration", "sample_id")
+        .agg(F.sum(F.col("value") * F.col("weight")).alias("margin"))
+        .join(labels, "sample_id")
     )
     p = sigmoid(F.col("margin"))
     matched = per_sample.groupBy("run_id", "iteration").agg(

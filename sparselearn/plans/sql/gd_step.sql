@@ -10,7 +10,7 @@ model AS (
   FROM model_weights w JOIN ri ON w.run_id = ri.run_id AND w.iteration = ri.iteration
 ),
 info AS (SELECT t.step_size * pow(0.95, ri.iteration) AS step FROM ri JOIN train_runs t USING (run_id)),
-counts AS (SELECT feature_id, count(*) AS n FROM feature_entries WHERE feature_id IS NOT NULL GROUP BY feature_id),
+counts AS (SELECT feature_id, count(value) AS n FROM feature_entries WHERE feature_id IS NOT NULL GROUP BY feature_id),
 w0 AS (
   SELECT COALESCE(c.feature_id, m.feature_id) AS feature_id, COALESCE(c.n, 0) AS n,
          COALESCE(m.weight, 0.001) AS weight
@@ -21,7 +21,7 @@ margin AS (
   FROM feature_entries e LEFT JOIN w0 ON e.feature_id = w0.feature_id GROUP BY e.sample_id
 ),
 g AS (
-  SELECT e.feature_id, sum((m.label - 1.0 / (1.0 + exp(-m.z))) * e.value) AS g
+  SELECT e.feature_id, sum((e.label - 1.0 / (1.0 + exp(-m.z))) * e.value) AS g
   FROM feature_entries e JOIN margin m USING (sample_id) WHERE e.feature_id IS NOT NULL GROUP BY e.feature_id
 )
 SELECT w0.feature_id, w0.weight + (SELECT step FROM info) * (COALESCE(g.g, 0.0) - 0.01 * w0.n * w0.weight) AS weight

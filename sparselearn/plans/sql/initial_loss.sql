@@ -7,7 +7,8 @@ WITH staged AS (
     AND len(list_filter(COALESCE(features, []), lambda f: NOT isfinite(f.value) OR f.value IS NULL)) = 0
 ),
 ads AS (
-  SELECT 'ad_impressions' AS dataset, sample_id, max(label) AS label, COALESCE(sum(value), 0.0) AS value_sum
+  SELECT 'ad_impressions' AS dataset, sample_id, max(label) AS label,
+         COALESCE(sum(value) FILTER (WHERE feature_id IS NOT NULL), 0.0) AS value_sum
   FROM feature_entries GROUP BY sample_id
 ),
 every AS (SELECT * FROM staged UNION ALL SELECT * FROM ads),

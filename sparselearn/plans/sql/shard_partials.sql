@@ -1,5 +1,6 @@
 WITH s AS (
-  SELECT sample_id, max(label) AS label, 1.0 / (1.0 + exp(-0.001 * COALESCE(sum(value), 0.0))) AS p
+  SELECT sample_id, max(label) AS label,
+         1.0 / (1.0 + exp(-0.001 * COALESCE(sum(value) FILTER (WHERE feature_id IS NOT NULL), 0.0))) AS p
   FROM feature_entries GROUP BY sample_id
 )
 SELECT CAST(((sample_id % 8) + 8) % 8 AS INTEGER) AS shard_id, CAST(count(*) AS BIGINT) AS samples,

@@ -1,4 +1,4 @@
-WITH counts AS (SELECT feature_id, count(*) AS n FROM feature_entries WHERE feature_id IS NOT NULL GROUP BY feature_id),
+WITH counts AS (SELECT feature_id, count(value) AS n FROM feature_entries WHERE feature_id IS NOT NULL GROUP BY feature_id),
 w0 AS (SELECT feature_id, n, 0.001 AS weight FROM counts),
 m0 AS (
   SELECT e.sample_id, max(e.label) AS label, 1.0 / (1.0 + exp(-COALESCE(sum(e.value * w.weight), 0.0))) AS p
@@ -6,7 +6,7 @@ m0 AS (
 ),
 l0 AS (SELECT 0 AS iteration, sum(-ln(greatest(CASE WHEN label = 1 THEN p ELSE 1.0 - p END, 1e-15))) AS loss FROM m0),
 g0 AS (
-  SELECT e.feature_id, sum((m.label - m.p) * e.value) AS g
+  SELECT e.feature_id, sum((e.label - m.p) * e.value) AS g
   FROM feature_entries e JOIN m0 m USING (sample_id) WHERE e.feature_id IS NOT NULL GROUP BY e.feature_id
 ),
 w1 AS (
@@ -19,7 +19,7 @@ m1 AS (
 ),
 l1 AS (SELECT 1 AS iteration, sum(-ln(greatest(CASE WHEN label = 1 THEN p ELSE 1.0 - p END, 1e-15))) AS loss FROM m1),
 g1 AS (
-  SELECT e.feature_id, sum((m.label - m.p) * e.value) AS g
+  SELECT e.feature_id, sum((e.label - m.p) * e.value) AS g
   FROM feature_entries e JOIN m1 m USING (sample_id) WHERE e.feature_id IS NOT NULL GROUP BY e.feature_id
 ),
 w2 AS (
@@ -32,7 +32,7 @@ m2 AS (
 ),
 l2 AS (SELECT 2 AS iteration, sum(-ln(greatest(CASE WHEN label = 1 THEN p ELSE 1.0 - p END, 1e-15))) AS loss FROM m2),
 g2 AS (
-  SELECT e.feature_id, sum((m.label - m.p) * e.value) AS g
+  SELECT e.feature_id, sum((e.label - m.p) * e.value) AS g
   FROM feature_entries e JOIN m2 m USING (sample_id) WHERE e.feature_id IS NOT NULL GROUP BY e.feature_id
 ),
 w3 AS (
@@ -45,7 +45,7 @@ m3 AS (
 ),
 l3 AS (SELECT 3 AS iteration, sum(-ln(greatest(CASE WHEN label = 1 THEN p ELSE 1.0 - p END, 1e-15))) AS loss FROM m3),
 g3 AS (
-  SELECT e.feature_id, sum((m.label - m.p) * e.value) AS g
+  SELECT e.feature_id, sum((e.label - m.p) * e.value) AS g
   FROM feature_entries e JOIN m3 m USING (sample_id) WHERE e.feature_id IS NOT NULL GROUP BY e.feature_id
 ),
 w4 AS (

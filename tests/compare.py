@@ -82,13 +82,34 @@ def _close(a, b, rel, abs_):
     return a == b
 
 
-def same_rows(spark_rows, duck, rel=1e-7, abs_=1e-9):
-    """Return ``None`` when equal as multisets, else a short description."""
-    left = sorted((tuple(_canon(v) for v in r) for r in spark_rows), key=_sort_key)
-    right = sorted((tuple(_canon(v) for v in r) for r in duck), key=_sort_key)
+def _unordered(row):
+    return tuple(
+        tuple(sorted(v, key=lambda e: _sort_key(e if isinstance(e, tuple) else (e,))))
+        if isinstance(v, tuple)
+        else v
+        for v in row
+    )
+
+
+def same_rows(spark_rows, duck, rel=1e-7, abs_=1e-9, unordered_arrays=False):
+    """Return ``None`` when equal as multisets, else a short description.
+
+    ``unordered_arrays`` compares array columns as multisets too.
+    """
+    left = [tuple(_canon(v) for v in r) for r in spark_rows]
+    right = [tuple(_canon(v) for v in r) for r in duck]
+    if unordered_arrays:
+        left = [_unordered(r) for r in left]
+        right = [_unordered(r) for r in right]
+    left = sorted(left, key=_sort_key)
+    right = sorted(right, key=_sort_key)
     if len(left) != len(right):
         return f"row count {len(left)} != {len(right)}"
     for a, b in zip(left, right):
         if not _close(a, b, rel, abs_):
             return f"first difference: {a} != {b}"
     return None
+
+
+# Jobs whose array columns have no defined element order.
+UNORDERED = {"pack_entries"}
