@@ -682,6 +682,19 @@ def route_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sh.route_updates(_initial_updates(spark, data_dir), sh.feature_index(sharded))
 
 
+def shard_update_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sparse update vector per shard: the routed initial-model updates.
+
+    Each shard gets ``(shard_id, deltas)`` with ``deltas`` the sorted
+    ``(feature_id, delta)`` pairs of exactly the features it uses: what a
+    shard holding its own copy of the weights would add to them.  A vector
+    holds at most the shard's vocabulary.
+    """
+    sharded = _sharded(spark, data_dir)
+    routed = sh.route_updates(_initial_updates(spark, data_dir), sh.feature_index(sharded))
+    return sh.routed_vectors(routed)
+
+
 def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sh.shard_balance(_sharded(spark, data_dir))
 
