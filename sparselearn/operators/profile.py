@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import is_finite
@@ -80,16 +81,25 @@ def feature_entry_counts(entries: DataFrame) -> DataFrame:
 def hot_features(entries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent features and their share of all rows.
 
-    The top-k is a bounded per-partition heap merged on the driver side of
-    the plan (``TakeOrderedAndProject``); the denominator counts every row,
-    label-only rows included.
+    One scan: rows are counted per feature with label-only rows in their own
+    null group, so the denominator is the sum of that small table.  The
+    top-k is a bounded per-partition heap (``TakeOrderedAndProject``).
     """
-    total = entries.count()
-    counts = feature_entry_counts(entries)
-    top = counts.orderBy(F.col("entries").desc(), F.col("feature_id").asc()).limit(k)
+    counts = (
+        entries.groupBy("feature_id")
+        .agg(F.count(F.lit(1)).alias("entries"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    total = counts.agg(F.sum("entries")).first()[0] or 0
+    top = (
+        counts.where(F.col("feature_id").isNotNull())
+        .orderBy(F.col("entries").desc(), F.col("feature_id").asc())
+        .limit(k)
+    )
     return top.select(
+        # A window without partitions is fine here: it orders the k rows left.
         F.row_number().over(
-            _global_order(F.col("entries").desc(), F.col("feature_id").asc())
+            Window.orderBy(F.col("entries").desc(), F.col("feature_id").asc())
         ).cast("int").alias("rank"),
         "feature_id",
         "entries",
@@ -97,12 +107,6 @@ def hot_features(entries: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def _global_order(*cols):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
-
-
 def sample_nnz_histogram(entries: DataFrame) -> DataFrame:
     """How many samples store each number of entries (0 for label-only)."""
     nnz = entries.groupBy("sample_id").agg(F.count("feature_id").alias("nnz"))

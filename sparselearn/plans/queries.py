@@ -139,10 +139,26 @@ def dedupe_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact line texts held by more than one line id."""
-    lines = read_table(spark, data_dir, "svm_lines").select("line_id", "line").distinct()
+    """Exact line texts held by more than one line id.
+
+    Lines can be thousands of entries long, so the first shuffle carries only
+    a 64-bit hash of the text and the line id; full texts move only for the
+    few hashes held by two or more ids, and are then grouped exactly.
+    """
+    lines = read_table(spark, data_dir, "svm_lines").select(
+        "line_id", "line", F.xxhash64("line").alias("text_hash")
+    )
+    candidates = (
+        lines.select("text_hash", "line_id")
+        .distinct()
+        .groupBy("text_hash")
+        .agg(F.count(F.lit(1)).alias("ids"))
+        .where(F.col("ids") >= 2)
+        .select("text_hash")
+    )
+    repeated = lines.join(candidates, "text_hash", "left_semi").select("line_id", "line").distinct()
     return (
-        lines.groupBy("line")
+        repeated.groupBy("line")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("line_id").alias("first_line_id"),
