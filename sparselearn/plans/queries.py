@@ -203,11 +203,14 @@ def stage_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed text once as a samples table, with a quarantine."""
     root = output_dir(spark, "stage_dataset")
     samples_path = os.path.join(root, "samples")
-    txt.stage_dataset(
+    counts = txt.stage_dataset(
         read_table(spark, data_dir, "svm_lines"),
         samples_path,
         os.path.join(root, "quarantine"),
     )
+    spark.createDataFrame([counts], "valid bigint, malformed bigint").write.parquet(
+        os.path.join(root, "counts")
+    )
     return spark.read.parquet(samples_path)
 
 
