@@ -18,9 +18,15 @@ from sparselearn.functions.logistic import INIT_WEIGHT, log_loss, sigmoid
 
 
 def approx_distinct_features(
-    entries: DataFrame, keys: Sequence[str] = ("dataset",), rsd: float = 0.004
+    entries: DataFrame, keys: Sequence[str] = ("dataset",), rsd: float = 0.008
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null feature ids per key."""
+    """HyperLogLog++ estimate of distinct non-null feature ids per key.
+
+    A relative standard deviation of 0.8% (32k registers) keeps a 2% bound at
+    about 3.5 standard errors; below about 12k distinct ids the estimate is
+    a near-exact linear count.  Much finer settings cost more in register
+    merging than the scan itself.
+    """
     return (
         entries.where(F.col("feature_id").isNotNull())
         .groupBy(*keys)
