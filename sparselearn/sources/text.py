@@ -168,6 +168,30 @@ def stage_dataset(
     return counts
 
 
+def stage_text(
+    spark: SparkSession,
+    src: str,
+    samples_path: str,
+    quarantine_path: str,
+    num_partitions: int | None = None,
+) -> dict:
+    """Stage training text files (plain or gzip) as a samples table.
+
+    Lines get a 64-bit id before any shuffle and keep the file they came
+    from; the ids are fixed once the table is written.  Gzip files are not
+    splittable, so ``num_partitions`` spreads the parsed samples before the
+    write.  Returns the counts of valid and malformed lines.
+    """
+    lines = spark.read.text(src).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"),
+    )
+    return stage_dataset(
+        assign_line_ids(lines), samples_path, quarantine_path, num_partitions
+    )
+
+
 def loss_lines(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Loss history as text: ``line_no = iteration + 1`` and the loss."""
     keys = keys or []

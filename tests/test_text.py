@@ -143,3 +143,20 @@ def test_stage_dataset_writes_samples_and_quarantine(spark, scratch):
     assert spark.read.parquet(quarantine_path).count() == bad
     txt.stage_dataset(lines.where("line_id < 5"), samples_path, quarantine_path)
     assert spark.read.parquet(samples_path).count() == 4
+
+
+def test_stage_text_reads_gzip(spark, scratch):
+    import gzip
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with gzip.open(os.path.join(src, "part-0.svm.gz"), "wt") as fh:
+        fh.write("+1 1:1 3:0.5\n-1 2:2\n1.0 1:1\n\n1\n")
+    samples = os.path.join(scratch, "samples")
+    counts = txt.stage_text(spark, src, samples, os.path.join(scratch, "bad"), num_partitions=2)
+    assert counts == {"valid": 3, "malformed": 2}
+    got = sorted((r.label, [(f.feature_id, f.value) for f in r.features]) for r in spark.read.parquet(samples).collect())
+    assert got == [(0, [(1, 2.0)]), (1, []), (1, [(0, 1.0), (2, 0.5)])]
+    bad = spark.read.parquet(os.path.join(scratch, "bad")).collect()
+    assert sorted(r.reason for r in bad) == ["bad_label", "blank"]
+    assert all(r.file_path.endswith("part-0.svm.gz") for r in bad)
