@@ -319,60 +319,86 @@ def stream_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- incremental training
 
 
-def stream_incremental_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one model per staged dataset current as training samples arrive.
-
-    Each micro-batch continues gradient descent from the current model
-    (features new to the model start at 0.001) with a few steps over the
-    batch's trainable samples, and writes the next model version.  The
-    stream's checkpoint and the per-batch model versions make a restart
-    resume from the last finished batch.  Returns the latest model.
+def incremental_training(
+    samples: DataFrame,
+    models_path: str,
+    losses_path: str,
+    checkpoint_path: str,
+    iterations: int = 3,
+    rate: float = 1.0,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Continue gradient descent per staged dataset as training samples arrive.
+
+    Each micro-batch trains ``iterations`` full-batch steps over its own
+    trainable samples (step ``rate / samples``, no decay), starting from the
+    model left by the previous batch; features new to the model start at
+    0.001 and datasets absent from the batch keep their weights.  Model
+    version ``n`` is written to ``models_path/batch_id=n`` and the batch's
+    loss curve to ``losses_path``.  A restart resumes from the last version
+    written, so replaying a batch gives the same model.
     """
-    root = output_dir(spark, "stream_incremental_training")
-    models = os.path.join(root, "models")
-    losses = os.path.join(root, "losses")
-    state = {"current": None}
+    spark = samples.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         entries = sample_entries(batch.where(F.col("split") == "train"), ["dataset"])
-        sizes = entries.groupBy("dataset").agg(
-            F.count_distinct("sample_id").alias("n")
-        )
+        sizes = entries.groupBy("dataset").agg(F.count_distinct("sample_id").alias("n"))
         schedule = sizes.select(
             "dataset",
-            F.lit(3).alias("num_iterations"),
-            (F.lit(1.0) / F.col("n")).alias("step_size"),
+            F.lit(iterations).alias("num_iterations"),
+            (F.lit(rate) / F.col("n")).alias("step_size"),
         )
-        previous = state["current"]
-        if previous is None and batch_id > 0:
-            previous = spark.read.parquet(os.path.join(models, f"batch_id={batch_id - 1}"))
+        previous = None
+        if batch_id > 0:
+            previous = spark.read.parquet(os.path.join(models_path, f"batch_id={batch_id - 1}"))
         result = train(
-            entries,
-            keys=["dataset"],
-            schedule=schedule,
-            initial_weights=previous,
-            decay=1.0,
+            entries, keys=["dataset"], schedule=schedule, initial_weights=previous, decay=1.0
         )
         # The trainer carries the weights of datasets absent from the batch.
-        current = result.weights
-        path = os.path.join(models, f"batch_id={batch_id}")
-        current.write.mode("overwrite").parquet(path)
-        _write_batch(result.history.withColumn("batch", F.lit(batch_id)), losses, batch_id)
-        state["current"] = spark.read.parquet(path)
+        result.weights.write.mode("overwrite").parquet(
+            os.path.join(models_path, f"batch_id={batch_id}")
+        )
+        _write_batch(result.history, losses_path, batch_id)
 
-    run_to_completion(
-        table_stream(spark, data_dir, "sparse_samples")
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+    return (
+        samples.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
-    if state["current"] is None:
+
+
+def latest_model(spark: SparkSession, models_path: str) -> DataFrame:
+    """The newest model version written by :func:`incremental_training`."""
+    versions = spark.read.parquet(models_path)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def stream_incremental_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one model per staged dataset current as training samples arrive.
+
+    Returns the latest model ``(dataset, feature_id, weight)``.
+    """
+    root = output_dir(spark, "stream_incremental_training")
+    models = os.path.join(root, "models")
+    run_to_completion(
+        incremental_training(
+            table_stream(spark, data_dir, "sparse_samples"),
+            models,
+            os.path.join(root, "losses"),
+            os.path.join(root, "_checkpoint"),
+        )
+    )
+    try:
+        return latest_model(spark, models)
+    except AnalysisException:
         return spark.createDataFrame([], "dataset string, feature_id bigint, weight double")
-    return state["current"]
 
 
 __all__ = [
+    "incremental_training",
+    "latest_model",
     "ingest_lines",
     "late_samples",
     "score_stream",

@@ -44,3 +44,41 @@ def test_late_samples_is_stateless_filter(spark):
     )
     got = {r.sample_id: r.delay_seconds for r in jobs.late_samples(df).collect()}
     assert got == {2: 2 * 3600 + 50 * 60 + 1}
+
+
+def test_incremental_training_continues_across_batches_and_restarts(spark, data_root, scratch):
+    from sparselearn.operators.samples import sample_entries
+    from sparselearn.plans.training import train
+
+    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "sparse_samples.parquet"))
+    first = staged.where(F.col("sample_id") % 2 == 0)
+    second = staged.where(F.col("sample_id") % 2 == 1)
+    landing = os.path.join(scratch, "landing", "sparse_samples.parquet")
+    first.write.parquet(landing)
+    folder = os.path.join(scratch, "landing")
+    models = os.path.join(scratch, "models")
+    losses = os.path.join(scratch, "losses")
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def run():
+        stream = jobs.table_stream(spark, folder, "sparse_samples")
+        jobs.run_to_completion(jobs.incremental_training(stream, models, losses, checkpoint))
+
+    run()
+    second.write.mode("append").parquet(landing)
+    run()  # a restart: only the new file is read, from the saved model
+
+    def step(batch, start):
+        entries = sample_entries(batch.where(F.col("split") == "train"), ["dataset"])
+        schedule = entries.groupBy("dataset").agg(F.count_distinct("sample_id").alias("n")).select(
+            "dataset", F.lit(3).alias("num_iterations"), (F.lit(1.0) / F.col("n")).alias("step_size")
+        )
+        return train(entries, keys=["dataset"], schedule=schedule, initial_weights=start, decay=1.0).weights
+
+    want = step(second, step(first, None))
+    got = jobs.latest_model(spark, models)
+    w = {(r.dataset, r.feature_id): r.weight for r in want.collect()}
+    g = {(r.dataset, r.feature_id): r.weight for r in got.collect()}
+    assert set(g) == set(w)
+    assert all(abs(g[k] - w[k]) <= 1e-12 for k in w)
+    assert spark.read.parquet(models).select("batch_id").distinct().count() == 2
