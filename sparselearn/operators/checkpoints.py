@@ -143,19 +143,27 @@ def upsert_current_model(current: DataFrame | None, weights: DataFrame) -> DataF
     )
 
 
-def top_weights(weights: DataFrame, k: int = 10) -> DataFrame:
+def top_weights(weights: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` largest absolute weights of each run's newest checkpoint.
 
-    Ties go to the smaller feature id; NaN weights are left out.  The window
-    is per run over one checkpoint, already narrowed to non-NaN rows.
+    Ties go to the smaller feature id; NaN weights are left out.  A model
+    can hold tens of millions of features, so no task ranks a whole run:
+    each run's features are first cut to the top ``k`` of ``buckets`` hash
+    buckets, and only those ``k * buckets`` candidates are ranked per run.
     """
     last = last_iterations(weights)
     chosen = weights_at(weights, last).where(~F.isnan("weight"))
-    order = Window.partitionBy("run_id").orderBy(
-        F.abs("weight").desc(), F.col("feature_id").asc()
-    )
+    strength = [F.abs("weight").desc(), F.col("feature_id").asc()]
+    bucket = F.pmod(F.xxhash64("feature_id"), F.lit(buckets))
+    local = Window.partitionBy("run_id", "bucket").orderBy(*strength)
+    candidates = (
+        chosen.withColumn("bucket", bucket)
+        .withColumn("local_rank", F.row_number().over(local))
+        .where(F.col("local_rank") <= k)
+    )
+    order = Window.partitionBy("run_id").orderBy(*strength)
     return (
-        chosen.withColumn("rank", F.row_number().over(order))
+        candidates.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("run_id", F.col("rank").cast("int"), "feature_id", "weight")
     )
