@@ -11,8 +11,8 @@ import re
 from collections.abc import Callable
 
 #: Results kept per Python worker.  At about 250 bytes each, this bounds the
-#: dictionary at some 150 MB; when full it starts afresh.
-REMEMBERED = 600_000
+#: dictionary at some 300 MB; when full it starts afresh.
+REMEMBERED = 1_200_000
 
 #: White space and the text behind it.  The separators U+001C to U+001F are
 #: white space to Python but not to Unicode, so they count as text.
