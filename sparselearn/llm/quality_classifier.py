@@ -153,6 +153,11 @@ def fit_quality_model(
         .agg(F.min("text").alias("text"))
     )
     rows = texts.select("doc_id", "quality", document_slots("text").alias("found")).toArrow()
-    rows = rows.sort_by("doc_id").to_pydict()
-    found = [(np.array(r["slots"]), np.array(r["counts"])) for r in rows["found"]]
-    return train(found, np.array(rows["quality"], np.int64))
+    rows = rows.sort_by("doc_id").combine_chunks()
+    if not len(rows):
+        return train([], np.zeros(0, np.int64))
+    found = rows["found"].chunk(0)
+    ends = found.field("slots").offsets.to_numpy()
+    slots, counts = (found.field(c).values.to_numpy() for c in ("slots", "counts"))
+    samples = [(slots[a:b], counts[a:b]) for a, b in zip(ends, ends[1:])]
+    return train(samples, rows["quality"].to_numpy().astype(np.int64))
