@@ -68,7 +68,7 @@ def exact_auc(
         *keys,
         F.col("positives").cast("bigint"),
         F.col("negatives").cast("bigint"),
-        F.when(both, F.col("wins") / (F.col("positives") * F.col("negatives"))).alias(
+        F.when(both, F.col("wins") / F.col("positives").cast("double") / F.col("negatives")).alias(
             "auc"
         ),
     )

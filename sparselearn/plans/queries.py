@@ -78,11 +78,6 @@ def _with_initial_weight(entries: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- text sources
 
 
-def scan_lines_from(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path``."""
-    return txt.scan_lines(spark, path)
-
-
 def parse_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines as samples, label as written and ids one-based.
 
@@ -526,7 +521,7 @@ def checkpoint_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = stored.join(ckpts, "feature_id")
     per_sample = (
         joined.groupBy("run_id", "iteration", "sample_id")
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("margin"))
+        .agg(F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0)).alias("margin"))
         .join(labels, "sample_id")
     )
     p = sigmoid(F.col("margin"))
@@ -652,7 +647,7 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen, scored = _holdout_scores(spark, data_dir)
     auc = ev.approx_auc(_eligible(scored), ["dataset"])
-    return chosen.join(auc, "dataset").select("dataset", "run_id", "auc_estimate")
+    return chosen.join(auc, "dataset", "left").select("dataset", "run_id", "auc_estimate")
 
 
 def score_text_samples(spark: SparkSession, data_dir: str) -> DataFrame:

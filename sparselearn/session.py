@@ -61,6 +61,19 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, name, uuid.uuid4().hex[:12])
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"`` or None if there is nothing at ``path``.
+
+    Asks the path's own file system, so it holds for any path Spark can read.
+    """
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    return "folder" if files.getFileStatus(target).isDirectory() else "file"
+
+
 def max_broadcast_weights(spark: SparkSession) -> int:
     """Largest model, in weight rows, that training may broadcast."""
     return int(

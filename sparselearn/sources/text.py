@@ -7,6 +7,8 @@ given on landing, which becomes the ``sample_id``; plain text files read by
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from sparselearn.functions.text import (
     tokens,
 )
 from sparselearn.operators.samples import normalize_labels, rebase_feature_ids
+from sparselearn.session import output_dir
 
 SAMPLE_COLUMNS = ["sample_id", "label", "features"]
 
@@ -111,13 +114,34 @@ def read_sparse(lines: DataFrame, any_integer_label: bool = True) -> DataFrame:
 
 
 def read_sparse_text(
-    spark: SparkSession, path: str, min_partitions: int | None = None
+    spark: SparkSession,
+    path: str,
+    min_partitions: int | None = None,
+    rejected_path: str | None = None,
+    any_integer_label: bool = True,
 ) -> DataFrame:
-    """Text files straight to normalised samples (scan, id, parse)."""
+    """Text files straight to normalised samples (scan, id, parse).
+
+    Each line is parsed once, into a table in the output folder.  Malformed
+    lines are written as ``(line, reason)`` to ``rejected_path``, replacing an
+    earlier copy, or else beside that table; a warning gives their number and
+    folder.
+    """
     lines = assign_line_ids(scan_lines(spark, path, min_partitions)).withColumnRenamed(
         "value", "line"
     )
-    return read_sparse(lines)
+    folder = output_dir(spark, "read_sparse_text")
+    parse_lines(lines).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    ok = F.col("reason").isNull()
+    if any_integer_label:
+        ok = ok | (F.col("reason") == LABEL_RANGE)
+    rejected_path = rejected_path or f"{folder}/rejected"
+    parsed.where(~ok).select("line", "reason").write.mode("overwrite").parquet(rejected_path)
+    if rejected := spark.read.parquet(rejected_path).count():
+        warnings.warn(f"{rejected} malformed lines left out, see {rejected_path}", stacklevel=2)
+    samples = parsed.where(ok).select(F.col("line_id").alias("sample_id"), "label", "features")
+    return rebase_feature_ids(normalize_labels(samples)).select(*SAMPLE_COLUMNS)
 
 
 def stage_dataset(

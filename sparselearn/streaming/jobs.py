@@ -20,7 +20,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from sparselearn.functions.logistic import log_loss, training_class
 from sparselearn.functions.text import LABEL_RANGE
@@ -29,7 +28,7 @@ from sparselearn.operators.samples import normalize_labels, rebase_feature_ids,
 from sparselearn.plans import datasets as ds
 from sparselearn.plans.queries import score_staged
 from sparselearn.plans.training import train
-from sparselearn.session import output_dir, read_table
+from sparselearn.session import output_dir, path_status, read_table
 from sparselearn.sources.text import parse_lines
 
 ALLOWED_LATENESS = "INTERVAL 2 HOURS"
@@ -51,7 +50,7 @@ def table_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     table = os.path.join(folder, f"{name}.parquet")
-    if os.path.isdir(table):
+    if path_status(spark, table) == "folder":
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -62,10 +61,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches written so far; an empty table before the first batch."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+    if path_status(spark, path) is None:
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def run_to_completion(query: StreamingQuery) -> None:
@@ -390,10 +388,9 @@ def stream_incremental_training(spark: SparkSession, data_dir: str) -> DataFrame
             os.path.join(root, "_checkpoint"),
         )
     )
-    try:
-        return latest_model(spark, models)
-    except AnalysisException:
+    if path_status(spark, models) is None:
         return spark.createDataFrame([], "dataset string, feature_id bigint, weight double")
+    return latest_model(spark, models)
 
 
 __all__ = [
