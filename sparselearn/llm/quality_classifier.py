@@ -114,7 +114,8 @@ def train(
         for i in random.permutation(len(documents)):
             slots, counts = documents[i]
             share = (counts / counts.sum()).astype(np.float32)
-            mean = share @ vectors[slots]
+            used = vectors.take(slots, axis=0)
+            mean = share @ used
             logits = outputs @ mean
             error = np.exp(logits - logits.max())
             error /= error.sum()
@@ -122,7 +123,7 @@ def train(
             error *= rate * (1 - step / steps)
             back = error @ outputs
             outputs -= np.outer(error, mean)
-            vectors[slots] -= np.outer(share, back)
+            vectors[slots] = used - np.outer(share, back)
             step += 1
     return QualityModel(vectors @ (outputs[1] - outputs[0]))
 
