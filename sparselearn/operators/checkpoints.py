@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparselearn.functions.logistic import log_loss, sigmoid
+from sparselearn.operators.profile import feature_entry_counts
+from sparselearn.session import max_broadcast_weights, shuffle_partitions
+
 CHECKPOINT_KEY = ["run_id", "iteration", "feature_id"]
 
 
@@ -143,6 +147,70 @@ def upsert_current_model(current: DataFrame | None, weights: DataFrame) -> DataF
     )
 
 
+def _with_weights(entries: DataFrame, model: DataFrame, width: int) -> DataFrame:
+    """Entries with their feature's row of ``model``, which has ``width`` weights.
+
+    A model within the broadcast limit is broadcast.  Of a larger one only the
+    rows of hot features are, each holding over ``1 / (2 * partitions)`` of the
+    entries; the other entries are shuffled by feature.
+    """
+    spark = entries.sparkSession
+    if model.count() * width <= max_broadcast_weights(spark):
+        return entries.join(F.broadcast(model), "feature_id", "left")
+    counts = feature_entry_counts(entries)
+    total = counts.agg(F.sum("entries")).first()[0] or 0
+    hot = counts.where(F.col("entries") > total // (2 * shuffle_partitions(spark)))
+    hot = F.broadcast(hot.select("feature_id"))
+    in_place = entries.join(hot, "feature_id", "left_semi").join(
+        F.broadcast(model.join(hot, "feature_id", "left_semi")), "feature_id", "left"
+    )
+    stored = entries.where(F.col("feature_id").isNotNull())
+    moved = stored.join(hot, "feature_id", "left_anti").join(
+        model.hint("merge"), "feature_id", "left"
+    )
+    label_only = entries.where(F.col("feature_id").isNull())
+    return in_place.unionByName(moved).unionByName(label_only, allowMissingColumns=True)
+
+
+def checkpoint_losses(entries: DataFrame, weights: DataFrame) -> DataFrame:
+    """Loss of every checkpoint in ``weights`` over all ``entries``.
+
+    A feature's weights in all checkpoints stand side by side in one row, so
+    each entry is read and shuffled once however many checkpoints there are.
+    A feature that a checkpoint lacks adds nothing to its margins.
+    """
+    found = weights.select("run_id", "iteration").distinct().orderBy("run_id", "iteration").collect()
+    if not found:
+        return weights.select("run_id", "iteration", F.lit(0.0).alias("loss")).limit(0)
+    names = [f"w{k}" for k in range(len(found))]
+    model = weights.groupBy("feature_id").agg(
+        *(
+            F.max(F.when((F.col("run_id") == r) & (F.col("iteration") == i), F.col("weight"))).alias(w)
+            for w, (r, i) in zip(names, found)
+        )
+    )
+    rows = _with_weights(entries.select("sample_id", "label", "feature_id", "value"), model, len(names))
+    margins = rows.groupBy("sample_id").agg(
+        F.max("label").alias("label"),
+        *(F.coalesce(F.sum(F.col("value") * F.col(w)), F.lit(0.0)).alias(w) for w in names),
+    )
+    losses = margins.agg(*(F.sum(log_loss(F.col("label"), sigmoid(F.col(w)))).alias(w) for w in names))
+    return losses.select(
+        F.inline(
+            F.array(
+                *(
+                    F.struct(
+                        F.lit(r).cast("bigint").alias("run_id"),
+                        F.lit(i).cast("int").alias("iteration"),
+                        F.coalesce(w, F.lit(0.0)).alias("loss"),
+                    )
+                    for w, (r, i) in zip(names, found)
+                )
+            )
+        )
+    )
+
+
 def top_weights(weights: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` largest absolute weights of each run's newest checkpoint.
 

@@ -8,12 +8,18 @@ rows are ever gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import INIT_WEIGHT, L2, log_loss, sigmoid
 
 
+#: Feature ids that one update vector may span.
+VECTOR_SPAN = 65536
+
+
 def shard_of(key: F.Column, n: int) -> F.Column:
     """Non-negative shard in ``[0, n)``: ``pmod`` for integers, else a hash."""
     return F.pmod(key, F.lit(n)).cast("int")
@@ -54,13 +60,16 @@ def feature_index(sharded: DataFrame) -> DataFrame:
     )
 
 
-def initial_residuals(entries: DataFrame, init: float = INIT_WEIGHT) -> DataFrame:
+def initial_residuals(
+    entries: DataFrame, init: float = INIT_WEIGHT, keys: Sequence[str] = ()
+) -> DataFrame:
     """Per sample under the initial model: label, probability and loss.
 
     Every observed feature weighs ``init``, so the margin is ``init`` times
-    the sum of the sample's stored values; no model join is needed.
+    the sum of the sample's stored values; no model join is needed.  ``keys``
+    are columns that all rows of a sample share and that the result keeps.
     """
-    per_sample = entries.groupBy("sample_id").agg(
+    per_sample = entries.groupBy(*keys, "sample_id").agg(
         F.max("label").alias("label"),
         F.coalesce(
             F.sum(F.when(F.col("feature_id").isNotNull(), F.col("value"))),
@@ -69,6 +78,7 @@ def initial_residuals(entries: DataFrame, init: float = INIT_WEIGHT) -> DataFram
     )
     p = sigmoid(F.lit(init) * F.col("value_sum"))
     return per_sample.select(
+        *keys,
         "sample_id",
         "label",
         p.alias("probability"),
@@ -78,15 +88,9 @@ def initial_residuals(entries: DataFrame, init: float = INIT_WEIGHT) -> DataFram
 
 def shard_partials(sharded: DataFrame, init: float = INIT_WEIGHT) -> DataFrame:
     """Each shard's sample count and summed initial-model loss."""
-    res = initial_residuals(sharded, init)
-    shard = sharded.select("sample_id", "shard_id").distinct()
-    return (
-        res.join(shard, "sample_id")
-        .groupBy("shard_id")
-        .agg(
-            F.count(F.lit(1)).alias("samples"),
-            F.sum("loss").alias("loss"),
-        )
+    return initial_residuals(sharded, init, ["shard_id"]).groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.sum("loss").alias("loss"),
     )
 
 
@@ -116,9 +120,15 @@ def route_updates(updates: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def routed_vectors(routed: DataFrame) -> DataFrame:
-    """One sparse update vector per shard, sorted by feature id."""
-    return routed.groupBy("shard_id").agg(
+def routed_vectors(routed: DataFrame, span: int = VECTOR_SPAN) -> DataFrame:
+    """Sparse update vectors of each shard, sorted by feature id.
+
+    A shard has one vector per range of ``span`` feature ids, named by the
+    first id of the range, so no row outgrows the range however large the
+    model.
+    """
+    first = F.col("feature_id") - F.pmod(F.col("feature_id"), F.lit(span))
+    return routed.groupBy("shard_id", first.alias("first_feature_id")).agg(
         F.sort_array(F.collect_list(F.struct("feature_id", "delta"))).alias("deltas")
     )
 

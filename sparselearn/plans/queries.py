@@ -12,8 +12,8 @@ Tables: ``svm_lines`` (landed text), ``sparse_samples`` (staged samples),
 
 from __future__ import annotations
 
-import math
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,9 +213,7 @@ def render_svm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = ds.staged_samples(spark, data_dir).where(
         F.col("label").isNotNull() & (smp.bad_value_count(F.col("features")) == 0)
     )
-    rendered = txt.render_samples(samples).join(
-        samples.select("sample_id", "dataset"), "sample_id"
-    )
+    rendered = txt.render_samples(samples, ["dataset"])
     root = os.path.join(output_dir(spark, "render_svm_lines"), "text")
     rendered.select("dataset", "line").write.partitionBy("dataset").text(root)
     return rendered.select("sample_id", "line")
@@ -459,20 +457,11 @@ def dedupe_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every checkpoint into the current-model table, twice.
-
-    The second merge of the same rows must leave the table as it was; the
-    returned table is the one after both merges.
-    """
-    weights = _checkpoints(spark, data_dir)
-    root = output_dir(spark, "merge_checkpoints")
-    first = os.path.join(root, "current-1")
-    ck.upsert_current_model(None, weights).write.parquet(first)
-    second = os.path.join(root, "current-2")
-    ck.upsert_current_model(spark.read.parquet(first), weights).write.parquet(second)
-    return spark.read.parquet(second).select(
-        "run_id", "feature_id", "weight", F.col("iteration").cast("int")
-    )
+    """Merge every checkpoint into the current-model table and write it."""
+    path = os.path.join(output_dir(spark, "merge_checkpoints"), "current")
+    merged = ck.upsert_current_model(None, _checkpoints(spark, data_dir))
+    merged.withColumn("iteration", F.col("iteration").cast("int")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def top_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,43 +488,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss of every stored ``ad_impressions`` checkpoint over the whole data.
-
-    Entries join the checkpoints on ``feature_id`` only, so each entry meets
-    just the checkpoints that weigh its feature.  A sample that meets none
-    of a checkpoint's weights has margin 0 and loss ln 2 whatever its label;
-    those are added from the total sample count, so no sample is ever paired
-    with every checkpoint.
-    """
+    """Loss of every stored ``ad_impressions`` checkpoint over the whole data."""
     runs = _runs(spark, data_dir).where(F.col("dataset") == ds.AD).select("run_id")
-    ckpts = (
-        _checkpoints(spark, data_dir)
-        .join(runs, "run_id", "left_semi")
-        .dropDuplicates(ck.CHECKPOINT_KEY)
-        .select("run_id", "iteration", "feature_id", "weight")
-    )
-    entries = ds.impression_entries(spark, data_dir)
-    labels = entries.groupBy("sample_id").agg(F.max("label").alias("label"))
-    samples = labels.count()
-    stored = entries.where(F.col("feature_id").isNotNull())
-    joined = stored.join(ckpts, "feature_id")
-    per_sample = (
-        joined.groupBy("run_id", "iteration", "sample_id")
-        .agg(F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0)).alias("margin"))
-        .join(labels, "sample_id")
-    )
-    p = sigmoid(F.col("margin"))
-    matched = per_sample.groupBy("run_id", "iteration").agg(
-        F.count(F.lit(1)).alias("matched"),
-        F.sum(log_loss(F.col("label"), p)).alias("loss"),
-    )
-    pairs = ckpts.select("run_id", "iteration").distinct()
-    rest = (F.lit(samples) - F.coalesce("matched", F.lit(0))) * F.lit(math.log(2.0))
-    return pairs.join(matched, ["run_id", "iteration"], "left").select(
-        "run_id",
-        F.col("iteration").cast("int"),
-        (F.coalesce("loss", F.lit(0.0)) + rest).alias("loss"),
-    )
+    weights = _checkpoints(spark, data_dir).join(runs, "run_id", "left_semi")
+    return ck.checkpoint_losses(ds.impression_entries(spark, data_dir), weights)
 
 
 def checkpoint_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,23 +531,26 @@ def staged_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return chosen, weights
 
 
-def score_staged(samples: DataFrame, chosen: DataFrame, weights: DataFrame) -> DataFrame:
+def score_staged(
+    samples: DataFrame, chosen: DataFrame, weights: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
     """Score staged samples with their dataset's model.
 
-    Returns ``(dataset, run_id, sample_id, label, probability)``; the
+    Returns ``(keys..., dataset, run_id, sample_id, label, probability)``; the
     probability is null when a value is not finite or a used weight is NaN.
     Only datasets with a model are scored.
     """
     scoped = samples.join(F.broadcast(chosen), "dataset")
-    long = smp.explode_features(scoped, ["dataset", "run_id", "sample_id", "label"])
+    long = smp.explode_features(scoped, [*keys, "dataset", "run_id", "sample_id", "label"])
     joined = long.join(weights, ["dataset", "feature_id"], "left")
     bad_value = F.col("feature_id").isNotNull() & ~is_finite(F.col("value"))
-    per_sample = joined.groupBy("dataset", "run_id", "sample_id").agg(
+    per_sample = joined.groupBy(*keys, "dataset", "run_id", "sample_id").agg(
         F.max("label").alias("label"),
         F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0)).alias("margin"),
         F.max(bad_value | F.isnan(F.coalesce("weight", F.lit(0.0)))).alias("invalid"),
     )
     return per_sample.select(
+        *keys,
         "dataset",
         "run_id",
         "sample_id",
@@ -696,12 +655,12 @@ def route_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_update_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sparse update vector per shard: the routed initial-model updates.
+    """Sparse update vectors of each shard: the routed initial-model updates.
 
-    Each shard gets ``(shard_id, deltas)`` with ``deltas`` the sorted
+    Each shard gets rows ``(shard_id, first_feature_id, deltas)`` with ``deltas`` the sorted
     ``(feature_id, delta)`` pairs of exactly the features it uses: what a
     shard holding its own copy of the weights would add to them.  A vector
-    holds at most the shard's vocabulary.
+    covers one range of feature ids.
     """
     sharded = _sharded(spark, data_dir)
     routed = sh.route_updates(_initial_updates(spark, data_dir), sh.feature_index(sharded))

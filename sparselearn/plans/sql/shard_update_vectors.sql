@@ -11,5 +11,6 @@ v AS (
   SELECT DISTINCT CAST(((sample_id % 8) + 8) % 8 AS INTEGER) AS shard_id, feature_id
   FROM feature_entries WHERE feature_id IS NOT NULL
 )
-SELECT v.shard_id, list_sort(list({'feature_id': v.feature_id, 'delta': u.delta})) AS deltas
-FROM v JOIN u USING (feature_id) GROUP BY v.shard_id
+SELECT v.shard_id, v.feature_id - v.feature_id % 65536 AS first_feature_id,
+  list_sort(list({'feature_id': v.feature_id, 'delta': u.delta})) AS deltas
+FROM v JOIN u USING (feature_id) GROUP BY ALL

@@ -8,6 +8,7 @@ given on landing, which becomes the ``sample_id``; plain text files read by
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,8 +242,8 @@ def write_loss_history(history: DataFrame, path: str) -> None:
     )
 
 
-def render_samples(samples: DataFrame) -> DataFrame:
-    """Samples back to training text: ``(sample_id, line)``."""
+def render_samples(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Samples back to training text: ``(keys..., sample_id, line)``."""
     return samples.select(
-        "sample_id", render_line(F.col("label"), F.col("features")).alias("line")
+        *keys, "sample_id", render_line(F.col("label"), F.col("features")).alias("line")
     )

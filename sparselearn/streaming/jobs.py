@@ -216,9 +216,7 @@ def window_loss_partials(batch: DataFrame, chosen: DataFrame, weights: DataFrame
     timely = batch.withColumn("window_start", start).where(
         on_time(F.col("event_time"), F.col("ingested_at"), start + F.expr("INTERVAL 1 HOUR"))
     )
-    scored = score_staged(
-        timely.drop("window_start"), chosen, weights
-    ).join(timely.select("sample_id", "window_start"), "sample_id")
+    scored = score_staged(timely, chosen, weights, ["window_start"])
     counted = scored.where(
         F.col("probability").isNotNull() & F.col("label").isin(-1, 0, 1)
     ).withColumn("label", training_class(F.col("label")))
