@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparselearn.llm.fm_index import FmIndex
@@ -88,6 +88,26 @@ def segments(text: Column, window: int) -> Column:
     return find(text)
 
 
+def _with_shared_anchors(found: DataFrame, place: Column) -> DataFrame:
+    """Segments whose anchor has more than one use.
+
+    Adds ``others``, the number of different segments of the anchor, and
+    ``is_first``, whether no equal segment has a smaller ``place``.
+
+    Counts are aggregated before they move, and every join is between two written
+    tables.  So Spark can split the partition of an anchor or segment that a large
+    part of the corpus holds.
+    """
+    uses = found.groupBy("anchor").agg(F.count("*").alias("uses"))
+    shared = stored(uses.where("uses > 1").select("anchor"), "anchors")
+    found = stored(found.join(shared, "anchor", "left_semi"), "segments")
+    contents = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first")), "contents")
+    others = stored(contents.groupBy("anchor").agg(F.count("*").alias("others")), "anchors")
+    contents = stored(contents.join(others, "anchor"), "contents")
+    found = found.join(contents, ["anchor", "content"]).withColumn("is_first", F.col("first") == place)
+    return stored(found.drop("content", "first"), "segments")
+
+
 def _segment_words(text: Column, wanted: Column, window: int) -> Column:
     """The words of the wanted segments, dealt to shards.
 
@@ -205,17 +225,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     )
     texts = known.select(F.col("__doc").alias("doc"), F.col("__digest").alias("digest"), "text")
 
-    found = texts.select(*key, F.inline(segments(F.col("text"), window)))
-    equal, together = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
-    found = (
-        found.repartition("anchor")
-        .withColumn("first", F.min(place).over(equal))
-        .withColumn("is_first", F.col("first") == place)
-        .withColumn("others", F.sum(F.col("is_first").cast("int")).over(together))
-        .withColumn("uses", F.count("*").over(together))
-        .where("uses > 1")
-    )
-    found = stored(found.select(*key, "anchor", "start", "windows", "is_first", "others"), "segments")
+    found = stored(texts.select(*key, F.inline(segments(F.col("text"), window))), "segments")
+    found = _with_shared_anchors(found, place)
 
     asked = F.collect_set(F.struct("anchor", "start", "windows", "others")).alias("asked")
     asked = found.where("is_first").groupBy(*key).agg(asked)
