@@ -14,21 +14,29 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import struct
 import threading
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
-from sparselearn.llm.pieces import PieceEncoder
+from sparselearn.llm.pieces import PieceEncoder, Remembered
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+SPLIT = regex.compile(SPLIT_PATTERN)
+#: Matches of the pattern whose ids a Python worker remembers.
+REMEMBERED_PARTS = 300_000
+#: Texts of characters that every Unicode version classes alike, so that any
+#: regular expression library splits them in the same places.
+SETTLED = regex.compile(r"[\n -~\u00c0-\u024f]*")
 
 
 def byte_characters() -> list[str]:
@@ -73,11 +81,28 @@ def tokenizer_from_json(path: str) -> str:
         return f.read()
 
 
+def splits_by_pattern(definition: dict) -> bool:
+    """Whether a ``tokenizers`` definition only splits texts by ``SPLIT_PATTERN``."""
+    split = definition["pre_tokenizer"] or {}
+    first, *others = split.get("pretokenizers", [split])
+    bytewise = [first, *others][-1]
+    if definition["normalizer"] or bytewise.get("type") != "ByteLevel" or bytewise["add_prefix_space"]:
+        return False
+    if not others:
+        return bytewise["use_regex"]
+    pattern = first.get("pattern") == {"Regex": SPLIT_PATTERN} and first["behavior"] == "Isolated"
+    return pattern and len(others) == 1 and not bytewise["use_regex"]
+
+
 class ByteBpe:
     """Encoder and decoder of one byte-level vocabulary."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self._model = self.tokenizer.model
+        self._spelling = dict(enumerate(byte_characters()))
+        self._splits = splits_by_pattern(json.loads(definition))
+        self._parts = Remembered(self._merge, REMEMBERED_PARTS)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         specials = {t["id"]: t["content"] for t in json.loads(definition)["added_tokens"]}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -89,7 +114,19 @@ class ByteBpe:
         self.token_bytes = tokens
         self.token_lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self._special_texts = tuple(specials.values())
-        self._by_piece = PieceEncoder(self._encode)
+        self._by_piece = PieceEncoder(self._encode_piece)
+
+    def _merge(self, part: str) -> bytes:
+        """The ids of one match of the split pattern."""
+        spelled = part.encode().decode("latin-1").translate(self._spelling)
+        ids = [token.id for token in self._model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_piece(self, text: str) -> bytes:
+        """As :meth:`_encode`, for texts without special tokens."""
+        if self._splits and SETTLED.fullmatch(text):
+            return b"".join(map(self._parts.__getitem__, SPLIT.findall(text)))
+        return self._encode(text)
 
     def _encode(self, text: str) -> bytes:
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
