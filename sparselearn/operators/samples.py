@@ -7,6 +7,8 @@ where a sample without features keeps one row with a null ``feature_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +85,11 @@ def sample_reason(label: F.Column, features: F.Column) -> F.Column:
     )
 
 
-def validate_samples(samples: DataFrame) -> DataFrame:
-    """``(sample_id, valid, reason)`` for every staged sample."""
+def validate_samples(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(sample_id, keep..., valid, reason)`` for every staged sample."""
     reason = sample_reason(F.col("label"), F.col("features"))
     return samples.select(
-        "sample_id", reason.isNull().alias("valid"), reason.alias("reason")
+        "sample_id", *keep, reason.isNull().alias("valid"), reason.alias("reason")
     )
 
 

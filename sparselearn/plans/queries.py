@@ -743,11 +743,9 @@ def train_staged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per staged dataset on its training split, five iterations."""
     samples = ds.staged_samples(spark, data_dir).where(F.col("split") == "train")
     root = output_dir(spark, "train_staged_samples")
-    smp.validate_samples(samples).join(
-        samples.select("sample_id", "dataset"), "sample_id"
-    ).where(~F.col("valid")).groupBy("dataset", "reason").agg(
-        F.count(F.lit(1)).alias("rejected")
-    ).write.parquet(os.path.join(root, "rejected"))
+    smp.validate_samples(samples, ["dataset"]).where(~F.col("valid")).groupBy(
+        "dataset", "reason"
+    ).agg(F.count(F.lit(1)).alias("rejected")).write.parquet(os.path.join(root, "rejected"))
     entries = smp.sample_entries(samples, ["dataset"])
     schedule = samples.select("dataset").distinct().select(
         "dataset",

@@ -16,6 +16,8 @@ its window.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from sparselearn.session import output_dir, path_status, read_table
 from sparselearn.sources.text import parse_lines
 
 ALLOWED_LATENESS = "INTERVAL 2 HOURS"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # ------------------------------------------------------------------ plumbing
@@ -66,6 +70,21 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep their state in RocksDB, not on the heap.
+
+    A stream copies the session's settings when it starts, and one that
+    restarts keeps the store its checkpoint was begun with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
@@ -86,8 +105,7 @@ def ingest_lines(
     """Continuously parse landing lines into the samples table.
 
     Redelivered line ids are dropped by streaming deduplication, whose state
-    lives in the checkpoint (a RocksDB state store keeps it on disk at
-    scale).  Valid lines become samples (label -1 read as 0, zero-based
+    lives in the checkpoint and, while the stream runs, on the executors' disks.  Valid lines become samples (label -1 read as 0, zero-based
     ids); malformed lines go to quarantine with their id, origin and reason.
     """
     unique = lines.dropDuplicates(["line_id"])
@@ -111,7 +129,8 @@ def ingest_lines(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with _state_on_disk(lines.sparkSession):
+        return writer.start()
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, data_root, scratch):
     checkpoint = os.path.join(scratch, "checkpoint")
     stream = jobs.table_stream(spark, os.path.join(scratch, "landing"), "svm_lines")
     jobs.run_to_completion(jobs.ingest_lines(stream, samples, quarantine, checkpoint))
+    with open(os.path.join(checkpoint, "offsets", "0")) as f:
+        assert jobs.ROCKSDB in f.read()
     # More files land, including a redelivery of rows already ingested.
     ordered.where(F.col("part") == 3).drop("part").write.mode("append").parquet(landing)
     ordered.where(F.col("part") == 1).drop("part").limit(20).write.mode("append").parquet(landing)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+from sparselearn.operators.samples import validate_samples
 from sparselearn.plans import queries
 
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -91,8 +92,16 @@ def test_train_from_text(spark, small):
     _close(got, want)
 
 
-def test_train_staged_samples(spark, small):
-    hist = queries.train_staged_samples(spark, small).collect()
+def test_train_staged_samples(spark, small, scratch):
+    spark.conf.set("spark.sparselearn.output.dir", scratch)
+    try:
+        hist = queries.train_staged_samples(spark, small).collect()
+    finally:
+        spark.conf.unset("spark.sparselearn.output.dir")
+    rejected = spark.read.parquet(os.path.join(scratch, "train_staged_samples", "*", "rejected"))
+    samples = spark.read.parquet(os.path.join(small, "sparse_samples.parquet")).where("split = 'train'")
+    bad = {r.sample_id for r in validate_samples(samples).where("not valid").collect()}
+    assert sum(r.rejected for r in rejected.collect()) == len(bad)
     for dataset in ("spam_urls", "news_quality"):
         got = [r.loss for r in sorted(hist, key=lambda r: r.iteration) if r.dataset == dataset]
         want, _ = brute.train(staged_rows(small, dataset, "train"), 5, 1e-4)
