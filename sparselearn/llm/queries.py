@@ -105,9 +105,13 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages found earlier."""
+    """What is left of every document without passages found earlier.
+
+    The digest is that of the words left, joined by one space.
+    """
     kept = drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ and where the match is found first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -178,8 +179,17 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _cut(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without its words in ``gone``; the space around each run stays."""
+    words = np.array([m.span() for m in re.finditer(rb"\S+", text)])
+    edges = np.diff(gone, prepend=False, append=False).nonzero()[0]
+    firsts, ends = edges[::2], edges[1::2]
+    kept = zip([0, *words[ends - 1, 1]], [*words[firsts, 0], len(text)])
+    return b"".join(text[a:b] for a, b in kept)
+
+
 def _without(text: Column, found: Column, window: int) -> Column:
-    """The words that no repeated window covers, and the word counts."""
+    """The text without the words that repeated windows cover, and the word counts."""
     kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
@@ -187,15 +197,17 @@ def _without(text: Column, found: Column, window: int) -> Column:
         starts, masks = (repeated.values.field(c).to_numpy() for c in ("start", "repeated"))
         ends, rows = repeated.offsets.to_pylist(), []
         for text, a, b in zip(texts.to_pylist(), ends, ends[1:]):
-            words = (text or "").encode().split()
-            total, gone = len(words), np.zeros(len(words) + 1, np.int64)
+            held = (text or "").encode()
+            total = len(held.split())
+            covers = np.zeros(total + 1, np.int64)
             for bit in range(int(masks[a:b].max(initial=0)).bit_length()):
                 at = starts[a:b][(masks[a:b] >> bit & 1) > 0] + bit
-                np.add.at(gone, at, 1)
-                np.add.at(gone, at + window, -1)
+                np.add.at(covers, at, 1)
+                np.add.at(covers, at + window, -1)
+            gone = np.cumsum(covers[:-1]) > 0
             if a < b:
-                words = [w for w, g in zip(words, np.cumsum(gone).tolist()) if not g]
-            rows.append(dict(zip(kind.names, (b" ".join(words).decode(), total, total - len(words)))))
+                text = _cut(held, gone).decode()
+            rows.append(dict(zip(kind.names, (text, total, int(gone.sum())))))
         return pa.array(rows, kind)
 
     return strip(text, found)
@@ -204,8 +216,9 @@ def _without(text: Column, found: Column, window: int) -> Column:
 def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     """Remove words covered by a window of ``window`` words that is found earlier.
 
-    Takes columns ``doc_id`` and ``text`` and replaces ``text`` by the words left,
-    joined by one space; adds ``n_words`` (before) and ``n_removed``, replacing
+    Takes columns ``doc_id`` and ``text`` and cuts the words out of ``text``, each
+    run from its first to its last word; all else stays as it is, line breaks and
+    indentation included.  Adds ``n_words`` (before) and ``n_removed``, replacing
     columns of these names.  Earlier is in a document with a smaller id, or at a
     smaller place in the same document.  Windows are judged on the input.
 

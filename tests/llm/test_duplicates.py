@@ -96,13 +96,23 @@ def test_repeated_passages_stay_where_they_are_first(spark, window):
             seen.add(passage)
         kept = b" ".join(w for i, w in enumerate(words) if i not in gone).decode()
         expected[own] = (kept, len(words), len(gone))
-    found = drop_repeated_passages(docs, window)
+    found, given = drop_repeated_passages(docs, window), {r.doc_id: r.text for r in docs.collect()}
     for r in found.collect():
-        assert (r.text, r.n_words, r.n_removed) == expected[-1 if r.doc_id is None else r.doc_id]
+        left = b" ".join((r.text or "").encode().split()).decode()
+        assert (left, r.n_words, r.n_removed) == expected[-1 if r.doc_id is None else r.doc_id]
+        assert r.n_removed or r.text == given[r.doc_id]
     assert found.count() == docs.count() and sum(x[2] for x in expected.values()) > 100
     assert drop_repeated_passages(docs.where("false"), window).count() == 0
 
 
+def test_only_repeated_words_are_cut_out(spark):
+    passage = " ".join(f"w{i}" for i in range(9)) + "\n\n  " + "\t".join(f"v{i}" for i in range(9))
+    texts = [f"# One\n\n{passage}\n", f"  def two():\n    {passage}\n\n    end  one\n{passage}", "\n a\n\n  b ", passage, None]
+    left = [texts[0], "  def two():\n    \n\n    end  one\n", texts[2], "", None]
+    found = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 9)
+    assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(left))
+
+
 def test_close_vectors_link_within_their_label(spark):
     r = np.random.default_rng(2)
     centres = r.normal(size=(12, 40))
