@@ -7,8 +7,12 @@ travel together as a segment.  Segments whose anchor is unique repeat nothing an
 are left out; of equal segments only the first is searched, and the others go.
 
 Each shard builds a compressed full-text index of its segments and streams the
-segments through it.  Backward search gives, for each window, how far it matches
-and where the match is found first.
+segments through it.  Backward search gives, for each window, where it is found
+first.
+
+A passage that many documents hold between different words has a different
+segment in each.  The windows of such crowded anchors are compared by hash
+instead, so that copies are aggregated before they move and no task holds them all.
 """
 
 from __future__ import annotations
@@ -25,11 +29,14 @@ from pyspark.sql import functions as F
 from sparselearn.llm.fm_index import FmIndex
 from sparselearn.llm.tables import stored
 
+#: Columns that tell texts apart, and those that order places in the corpus.
+KEY = ["doc", "digest"]
+PLACE = [*KEY, "start"]
 ANCHOR_WORDS = 6
 #: Words indexed at a time; bounds a task's memory at about 200 bytes a word.
 INDEX_WORDS = 1_000_000
-#: Different segments of one anchor that stay together.  Beyond, the windows of
-#: the anchor are dealt to several shards by their own hash.
+#: Different segments of one anchor that a shard may hold.  An anchor with more is
+#: crowded.
 SHARD_SEGMENTS = 10_000
 #: An odd base for hashing word sequences modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C17
@@ -89,11 +96,11 @@ def segments(text: Column, window: int) -> Column:
     return find(text)
 
 
-def _with_shared_anchors(found: DataFrame, place: Column) -> DataFrame:
+def _with_shared_anchors(found: DataFrame) -> DataFrame:
     """Segments whose anchor has more than one use.
 
     Adds ``others``, the number of different segments of the anchor, and
-    ``is_first``, whether no equal segment has a smaller ``place``.
+    ``is_first``, whether no equal segment has an earlier place.
 
     Counts are aggregated before they move, and every join is between two written
     tables.  So Spark can split the partition of an anchor or segment that a large
@@ -102,18 +109,15 @@ def _with_shared_anchors(found: DataFrame, place: Column) -> DataFrame:
     uses = found.groupBy("anchor").agg(F.count("*").alias("uses"))
     shared = stored(uses.where("uses > 1").select("anchor"), "anchors")
     found = stored(found.join(shared, "anchor", "left_semi"), "segments")
-    contents = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first")), "contents")
+    contents = stored(found.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("first")), "contents")
     others = stored(contents.groupBy("anchor").agg(F.count("*").alias("others")), "anchors")
     contents = stored(contents.join(others, "anchor"), "contents")
-    found = found.join(contents, ["anchor", "content"]).withColumn("is_first", F.col("first") == place)
+    found = found.join(contents, ["anchor", "content"]).withColumn("is_first", F.col("first") == F.struct(*PLACE))
     return stored(found.drop("content", "first"), "segments")
 
 
 def _segment_words(text: Column, wanted: Column, window: int) -> Column:
-    """The words of the wanted segments, dealt to shards.
-
-    Segments of an anchor with many others become one segment per window.
-    """
+    """The words of the wanted segments; those of one anchor share a shard."""
     kind = pa.struct([("shard", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("words", pa.binary())])
 
     @F.arrow_udf("array<struct<shard:bigint,start:int,windows:int,words:binary>>")
@@ -122,19 +126,52 @@ def _segment_words(text: Column, wanted: Column, window: int) -> Column:
         for text, asked in zip(texts.to_pylist(), segments.to_pylist()):
             words, row = (text or "").encode().split(), []
             for s in asked:
-                start, windows, parts = s["start"], s["windows"], -(-s["others"] // SHARD_SEGMENTS)
-                if parts == 1:
-                    row.append((s["anchor"], start, windows, b" ".join(words[start : start + windows + window - 1])))
-                    continue
-                for at in range(start, start + windows):
-                    held = b" ".join(words[at : at + window])
-                    row.append((s["anchor"] ^ xxhash.xxh3_64_intdigest(held) % parts, at, 1, held))
+                start, windows = s["start"], s["windows"]
+                row.append((s["anchor"], start, windows, b" ".join(words[start : start + windows + window - 1])))
             rows.append([dict(zip(kind.names, r)) for r in row])
         return pa.array(rows, pa.list_(kind))
 
     return cut(text, wanted)
 
 
+def _window_hashes(text: Column, wanted: Column, window: int) -> Column:
+    """Anchor, content hash and start of each window of the wanted segments."""
+    kind = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32())])
+
+    @F.arrow_udf("array<struct<anchor:bigint,content:bigint,start:int>>")
+    def find(texts: pa.Array, segments: pa.Array) -> pa.Array:
+        rows = []
+        for text, asked in zip(texts.to_pylist(), segments.to_pylist()):
+            sequence = Sequence((text or "").encode().split())
+            anchors = np.repeat([s["anchor"] for s in asked], [s["windows"] for s in asked])
+            starts = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in asked])
+            contents = sequence.hash(starts, starts + window).view(np.int64)
+            rows.append([dict(zip(kind.names, r)) for r in zip(anchors.tolist(), contents.tolist(), starts.tolist())])
+        return pa.array(rows, pa.list_(kind))
+
+    return find(text, wanted)
+
+
+def _with_segments(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Each text that has segments in ``found``, once, with these as ``asked``."""
+    asked = F.collect_set(F.struct("anchor", "start", "windows")).alias("asked")
+    return texts.join(found.groupBy(*KEY).agg(asked), KEY).dropDuplicates(KEY)
+
+
+def _later_copies(texts: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
+    """Windows of the segments in ``crowded`` that are found earlier, as bits.
+
+    The earliest place of each window is aggregated before it moves, and the join
+    is between two written tables, as in ``_with_shared_anchors``.
+    """
+    hashes = _window_hashes(F.col("text"), F.col("asked"), window)
+    windows = stored(_with_segments(texts, crowded).select(*KEY, F.inline(hashes)), "windows")
+    firsts = windows.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("uses"))
+    firsts = stored(firsts.where("uses > 1").drop("uses"), "windows")
+    later = windows.join(firsts, ["anchor", "content"]).where(F.col("first") < F.struct(*PLACE))
+    return stored(later.select(*KEY, "start", F.lit(1).cast("bigint").alias("repeated")), "repeated")
+
+
 def _repeated_windows(rows: list[dict], window: int) -> pa.RecordBatch:
     """For each segment, which of its windows are found earlier, as bits."""
     rows.sort(key=lambda r: (r["doc"], r["digest"], r["start"]))
@@ -229,7 +266,6 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     if not ANCHOR_WORDS < window <= 32:
         raise ValueError(f"window must be {ANCHOR_WORDS + 1} to 32")
-    key, place = ["doc", "digest"], F.struct("doc", "digest", "start")
     known = documents.withColumns(
         {
             "__doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))),
@@ -238,17 +274,19 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     )
     texts = known.select(F.col("__doc").alias("doc"), F.col("__digest").alias("digest"), "text")
 
-    found = stored(texts.select(*key, F.inline(segments(F.col("text"), window))), "segments")
-    found = _with_shared_anchors(found, place)
+    found = stored(texts.select(*KEY, F.inline(segments(F.col("text"), window))), "segments")
+    found = _with_shared_anchors(found)
 
-    asked = F.collect_set(F.struct("anchor", "start", "windows", "others")).alias("asked")
-    asked = found.where("is_first").groupBy(*key).agg(asked)
-    pieces = texts.join(asked, key).dropDuplicates(key)
-    pieces = pieces.select(*key, F.inline(_segment_words(F.col("text"), F.col("asked"), window)))
-    searched = stored(_search_shards(pieces, window).where("repeated <> 0"), "repeated")
+    firsts, is_crowded = found.where("is_first"), F.col("others") > SHARD_SEGMENTS
+    pieces = _with_segments(texts, firsts.where(~is_crowded))
+    pieces = pieces.select(*KEY, F.inline(_segment_words(F.col("text"), F.col("asked"), window)))
+    repeated = stored(_search_shards(pieces, window).where("repeated <> 0"), "repeated")
+    crowded = firsts.where(is_crowded)
+    if not crowded.isEmpty():
+        repeated = repeated.union(_later_copies(texts, crowded, window))
 
-    later = found.where("not is_first").select(*key, "start", F.expr("shiftleft(1L, windows) - 1").alias("repeated"))
-    repeated = searched.union(later).groupBy(F.col("doc").alias("__doc"), F.col("digest").alias("__digest"))
+    later = found.where("not is_first").select(*KEY, "start", F.expr("shiftleft(1L, windows) - 1").alias("repeated"))
+    repeated = repeated.union(later).groupBy(F.col("doc").alias("__doc"), F.col("digest").alias("__digest"))
     repeated = repeated.agg(F.collect_list(F.struct("start", "repeated")).alias("__repeated"))
     done = known.join(repeated, ["__doc", "__digest"], "left")
     done = done.withColumn("__kept", _without(F.col("text"), F.col("__repeated"), window))

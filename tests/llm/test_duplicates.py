@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sparselearn.llm import substring_dedup
 from sparselearn.llm.components import connected_components
 from sparselearn.llm.embedding_dedup import near_duplicate_vectors
 from sparselearn.llm.line_dedup import drop_common_lines
@@ -83,8 +85,9 @@ def test_shared_lines_stay_in_the_last_document(spark):
     assert keeper and drop_common_lines(docs.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("window", [7, 20])
-def test_repeated_passages_stay_where_they_are_first(spark, window):
+@pytest.mark.parametrize(("window", "shard_segments"), [(7, 10_000), (20, 10_000), (7, 1)])
+def test_repeated_passages_stay_where_they_are_first(spark, monkeypatch, window, shard_segments):
+    monkeypatch.setattr(substring_dedup, "SHARD_SEGMENTS", shard_segments)
     docs = documents(spark).where("doc_id is null or doc_id <> 16")
     seen, expected = set(), {}
     for own, text in sorted({(-1 if r.doc_id is None else r.doc_id, r.text or "") for r in docs.collect()}):
@@ -113,6 +116,22 @@ def test_only_repeated_words_are_cut_out(spark):
     assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(left))
 
 
+def test_no_shard_holds_all_copies_of_a_passage(spark, monkeypatch):
+    search, largest = substring_dedup._search_shards, []
+
+    def watched(pieces, window):
+        largest.append(pieces.groupBy("shard").count().agg(F.max("count")).first()[0] or 0)
+        return search(pieces, window)
+
+    monkeypatch.setattr(substring_dedup, "_search_shards", watched)
+    passage = F.lit(" ".join(f"w{i}" for i in range(20)))
+    around = [F.concat_ws(" ", *(F.concat(F.lit(f"{side}{i}x"), "id") for i in range(20))) for side in "ab"]
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", around[0], passage, around[1]).alias("text"))
+    found = drop_repeated_passages(docs).groupBy("n_removed").agg(F.count("*"), F.min("doc_id"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0), (20, 11_999, 1)]
+    assert largest[0] <= substring_dedup.SHARD_SEGMENTS
+
+
 def test_close_vectors_link_within_their_label(spark):
     r = np.random.default_rng(2)
     centres = r.normal(size=(12, 40))
