@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sparselearn.llm import queries
 from sparselearn.llm.byte_bpe import tokenizer_from_json
+from sparselearn.llm.components import connected_components
 from sparselearn.llm.line_dedup import drop_common_lines
 from sparselearn.llm.quality_classifier import fit_quality_model
-from sparselearn.llm.simhash import near_duplicates
+from sparselearn.llm.simhash import fingerprint, fingerprint_links
 from sparselearn.llm.substring_dedup import drop_repeated_passages
 from sparselearn.llm.tables import stored
 from sparselearn.session import read_table
@@ -39,13 +40,21 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id.
+    """One row of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id stay, as there is no telling them apart.
+    Among texts with one id, a hash decides.  Rows without an id come last.  Of
+    rows with the same id and text one stays.
     """
-    groups = near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    key = ["__doc", "__digest"]
+    last = F.lit((1 << 63) - 1)
+    known = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("bigint"), last), "__digest": F.xxhash64("text")})
+    prints = known.select(*key, fingerprint(F.col("text")).alias("fingerprint"))
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*key)).alias("first")), "fingerprints")
+    groups = connected_components(fingerprint_links(firsts.select("fingerprint")))
+    grouped = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    kept = grouped.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+    found = known.join(kept.select("first.*"), key, "left_semi").dropDuplicates(key)
+    return found.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
