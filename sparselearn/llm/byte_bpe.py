@@ -32,8 +32,6 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 SPLIT = regex.compile(SPLIT_PATTERN)
-#: Matches of the pattern whose ids a Python worker remembers.
-REMEMBERED_PARTS = 300_000
 #: Texts of characters that every Unicode version classes alike, so that any
 #: regular expression library splits them in the same places.
 SETTLED = regex.compile(r"[\n -~\u00c0-\u024f]*")
@@ -102,7 +100,7 @@ class ByteBpe:
         self._model = self.tokenizer.model
         self._spelling = dict(enumerate(byte_characters()))
         self._splits = splits_by_pattern(json.loads(definition))
-        self._parts = Remembered(self._merge, REMEMBERED_PARTS)
+        self._parts = Remembered(self._merge)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         specials = {t["id"]: t["content"] for t in json.loads(definition)["added_tokens"]}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)

@@ -16,6 +16,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sparselearn.llm.arrow_rows import batches_of, rows_of
 from sparselearn.llm.chat_template import compile_template
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
@@ -27,8 +28,6 @@ TEMPLATE = (
     "{% endfor %}"
 )
 PIECES = "conv_id bigint, piece bigint, text string, learned boolean"
-#: Pieces of output per batch.
-BATCH = 2000
 
 
 def guard(text: str | None) -> str:
@@ -54,21 +53,6 @@ def unline(text: str) -> str:
 FILTERS = {"guard": guard, "line": line}
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    held: list[tuple] = []
-    for row in rows:
-        held.append(row)
-        if len(held) == BATCH:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
-
-
 def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """Render each conversation by a template that gets its ``messages``.
 
@@ -88,10 +72,10 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
         schema = pa.schema([("conv_id", pa.int64()), ("piece", pa.int64()), ("text", pa.string()), ("learned", pa.bool_())])
         output = (
             (conversation, number, text, learned)
-            for conversation, messages in groupby(_rows(batches), itemgetter("conv_id"))
+            for conversation, messages in groupby(rows_of(batches), itemgetter("conv_id"))
             for number, (text, learned) in enumerate(run(messages=messages))
         )
-        yield from _batches(output, schema)
+        yield from batches_of(output, schema)
 
     ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
     return ordered.sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(render, PIECES)
@@ -145,8 +129,8 @@ def conversation_digests(pieces: DataFrame) -> DataFrame:
         return conversation, counts[0], turns.hexdigest(), counts[1], learned.hexdigest(), counts[2]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_rows(batches), itemgetter("conv_id"))
-        yield from _batches((digest(c, rows) for c, rows in groups), schema)
+        groups = groupby(rows_of(batches), itemgetter("conv_id"))
+        yield from batches_of((digest(c, rows) for c, rows in groups), schema)
 
     kinds = {pa.int64(): "bigint", pa.string(): "string"}
     return (

@@ -8,11 +8,15 @@ are words seen before; a dictionary answers those.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import weakref
+from collections.abc import Callable, Hashable
+from sys import getsizeof
 
-#: Results kept per Python worker.  At about 250 bytes each, this bounds the
-#: dictionary at some 300 MB; when full it starts afresh.
-REMEMBERED = 1_200_000
+#: Bytes that all dictionaries of a Python worker may take together.  Workers
+#: serve many queries in turn, so the bound is on the process, not on one of them.
+REMEMBERED_BYTES = 160 << 20
+#: What a dictionary takes for an entry beside the key and the value.
+ENTRY_BYTES = 110
 
 #: White space and the text behind it.  The separators U+001C to U+001F are
 #: white space to Python but not to Unicode, so they count as text.
@@ -23,19 +27,60 @@ class SpaceBeforeSpace(Exception):
     """The piece can't be cut from the space that follows it."""
 
 
+class Memory:
+    """The bytes that a group of dictionaries takes, kept below a limit."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.used = 0
+        self._dictionaries: list[weakref.ref] = []
+
+    def add(self, dictionary: Remembered) -> None:
+        self._dictionaries = [d for d in self._dictionaries if d() is not None]
+        self._dictionaries.append(weakref.ref(dictionary))
+
+    def take(self, size: int) -> None:
+        """Count ``size`` bytes more; all dictionaries start afresh if that's too many."""
+        if self.used + size > self.limit:
+            for found in self._dictionaries:
+                if (dictionary := found()) is not None:
+                    dictionary.forget()
+        self.used += size
+
+
+#: Shared by every dictionary of the process.
+MEMORY = Memory(REMEMBERED_BYTES)
+
+
 class Remembered(dict):
-    """``function(piece)`` for each piece asked for, computed once."""
+    """``function(piece)`` for each piece asked for, computed once while it's kept.
+
+    Pieces that would take over a hundredth of the memory are computed each time.
+    """
 
-    def __init__(self, function: Callable[[str], object], limit: int = REMEMBERED):
+    def __init__(self, function: Callable[[Hashable], object], memory: Memory = MEMORY):
         super().__init__()
         self.function = function
-        self.limit = limit
+        self.memory = memory
+        self.bytes = 0
+        memory.add(self)
+
+    def forget(self) -> None:
+        """Drop all entries and give their bytes back."""
+        self.clear()
+        self.memory.used -= self.bytes
+        self.bytes = 0
+
+    def __del__(self):
+        self.memory.used -= self.bytes
 
-    def __missing__(self, piece: str):
+    def __missing__(self, piece: Hashable):
         value = self.function(piece)
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = value
+        size = getsizeof(piece) + getsizeof(value) + ENTRY_BYTES
+        if size * 100 <= self.memory.limit:
+            self.memory.take(size)
+            self.bytes += size
+            self[piece] = value
         return value
 
 
@@ -47,10 +92,10 @@ class PieceEncoder:
     character that is not white space.
     """
 
-    def __init__(self, function: Callable[[str], bytes], limit: int = REMEMBERED):
+    def __init__(self, function: Callable[[str], bytes], memory: Memory = MEMORY):
         self._function = function
-        self._chunks = Remembered(function, limit)
-        self._spaced = Remembered(self._behind_space, limit)
+        self._chunks = Remembered(function, memory)
+        self._spaced = Remembered(self._behind_space, memory)
 
     def _behind_space(self, piece: str) -> bytes:
         if not piece or piece[-1].isspace():

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselearn.llm import byte_bpe as bpe
+from sparselearn.llm.conversation_repair import repair, repair_plans, turns_sha256
 from sparselearn.llm.embedding_dedup import near_duplicate_vectors
+from sparselearn.llm.fill_in_middle import move_middles, restored
 from sparselearn.llm.line_dedup import drop_common_lines
 from sparselearn.llm.packing import cut_tokens, pack
 from sparselearn.llm.quality_classifier import fit_quality_model
 from sparselearn.llm.quality_rules import judge, order_rules
 from sparselearn.llm.simhash import near_duplicates
 from sparselearn.llm.substring_dedup import drop_repeated_passages
+from sparselearn.llm.tables import stored
 from sparselearn.llm.token_counts import count_tokens
 from sparselearn.session import read_table
 
@@ -117,3 +120,35 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns of each of ``conversations``.
+
+    ``conversations`` holds distinct ``conv_id``; one without ``turns`` has no faults.
+    """
+    plans = stored(repair_plans(turns), "repair_plans")
+    digests = turns_sha256(repair(turns, plans)).withColumnRenamed("conv_id", "repaired_id")
+    rows = conversations.join(plans.withColumnRenamed("conv_id", "planned_id"), F.col("conv_id").eqNullSafe(F.col("planned_id")), "left")
+    rows = rows.join(digests, F.col("conv_id").eqNullSafe(F.col("repaired_id")), "left")
+    counts = "gaps", "blank", "duplicate", "truncated", "illegal", "cost"
+    return rows.select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    moved = move_middles(read_table(spark, data_dir, "documents"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

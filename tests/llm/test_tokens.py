@@ -1,8 +1,10 @@
 """Token ids and counts agree with the libraries that define them."""
 
 import base64
+import gc
 import os
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparselearn.llm import byte_bpe as bpe
 from sparselearn.llm import queries
+from sparselearn.llm.pieces import Memory, PieceEncoder
 from sparselearn.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.rows import documents
 
@@ -70,3 +73,20 @@ def test_columns_take_odd_rows(spark, codec):
         assert row.back == (row.text or "") and (row.n == 0) == (row.size == 0) == (not row.text)
     assert rows.where("false").count() == 0
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_remembered_pieces_stay_below_a_number_of_bytes():
+    memory = Memory(1_000_000)
+    encoder = PieceEncoder(str.encode, memory)
+    lone = PieceEncoder(str.encode, memory)
+    # Texts without spaces, as in Chinese or Japanese, are one piece each.
+    for i in range(20_000):
+        text = "日本語" * 100 + str(i)
+        assert encoder(text) == text.encode() and lone(str(i)) == str(i).encode()
+        assert memory.used <= 1_000_000
+    held = [c for e in (encoder, lone) for c in (e._chunks, e._spaced)]
+    assert sum(sys.getsizeof(k) + sys.getsizeof(v) for c in held for k, v in c.items()) <= memory.used
+    assert encoder("日" * 1_000_000) == ("日" * 1_000_000).encode() and memory.used <= 1_000_000
+    del encoder, lone, held
+    gc.collect()
+    assert memory.used == 0
