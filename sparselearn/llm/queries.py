@@ -15,6 +15,7 @@ from sparselearn.llm import byte_bpe as bpe
 from sparselearn.llm.conversation_repair import repair, repair_plans, turns_sha256
 from sparselearn.llm.embedding_dedup import near_duplicate_vectors
 from sparselearn.llm.fill_in_middle import move_middles, restored
+from sparselearn.llm.language_scores import score_texts
 from sparselearn.llm.line_dedup import drop_common_lines
 from sparselearn.llm.packing import cut_tokens, pack
 from sparselearn.llm.quality_classifier import fit_quality_model
@@ -152,3 +153,10 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
