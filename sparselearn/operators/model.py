@@ -13,16 +13,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import INIT_WEIGHT, L2, log_loss, sigmoid
+from sparselearn.session import shuffle_partitions
 
 
-def _join_hint(weights: DataFrame, strategy: str) -> DataFrame:
-    if strategy == "broadcast":
-        return F.broadcast(weights)
-    if strategy == "shuffle":
-        return weights.hint("shuffle_hash")
+def join_by_feature(
+    entries: DataFrame, table: DataFrame, keys: Sequence[str] = (), strategy: str = "auto"
+) -> DataFrame:
+    """Left join of ``entries`` with a table of one row per feature.
+
+    * ``auto``: adaptive execution broadcasts a table that turns out small and
+      otherwise shuffles, splitting partitions that turn out uneven.
+    * ``broadcast``: for a table that the caller knows to be small.
+    * ``shuffle``: for a table of any size, with hot features spread.  A hot
+      feature holds over ``1 / (2 * partitions)`` of the entries, so there are
+      at most ``2 * partitions`` of them.  Their rows of the table are
+      broadcast, and their entries are dealt over all partitions, as are
+      entries without a feature.
+    """
+    on = [*keys, "feature_id"]
     if strategy == "auto":
-        return weights
-    raise ValueError(f"unknown join strategy {strategy!r}")
+        return entries.join(table, on, "left")
+    if strategy == "broadcast":
+        return entries.join(F.broadcast(table), on, "left")
+    if strategy != "shuffle":
+        raise ValueError(f"unknown join strategy {strategy!r}")
+    partitions = shuffle_partitions(entries.sparkSession)
+    values = [c for c in table.columns if c not in on]
+    sizes = entries.where(F.col("feature_id").isNotNull()).groupBy(*on).agg(F.count(F.lit(1)).alias("entries"))
+    total = sizes.agg(F.sum("entries")).first()[0] or 0
+    hot = sizes.where(F.col("entries") > max(1, total // (2 * partitions))).select(*on)
+    hot_rows = table.join(F.broadcast(hot), on, "left_semi").select(*on, F.struct(*values).alias("hot_row"))
+    hot_rows = hot.withColumn("is_hot", F.lit(True)).join(F.broadcast(hot_rows), on, "left")
+    # A computed zero: a literal would drop out of the join's keys.
+    place = F.pmod(F.col("feature_id"), F.lit(1))
+    dealt = F.pmod(F.xxhash64(*entries.columns), F.lit(partitions)) + 1
+    spread = entries.join(F.broadcast(hot_rows), on, "left").withColumn(
+        "place", F.when(F.col("is_hot") | F.col("feature_id").isNull(), dealt).otherwise(place)
+    )
+    joined = spread.join(table.withColumn("place", place.cast("bigint")).hint("shuffle_hash"), [*on, "place"], "left")
+    return joined.select(
+        *entries.columns, *(F.coalesce(F.col("hot_row")[c], F.col(c)).alias(c) for c in values)
+    )
 
 
 def feature_counts(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -58,11 +89,9 @@ def attach_weights(
     """Pair every entry with its weight; null when the model lacks it.
 
     A left join keeps label-only rows and features the model does not hold.
-    ``strategy`` is ``auto`` (adaptive execution picks, using the measured
-    size of the model), ``broadcast`` or ``shuffle``.
+    See :func:`join_by_feature` for ``strategy``.
     """
-    model = _join_hint(weights.select(*keys, "feature_id", "weight"), strategy)
-    return entries.join(model, [*keys, "feature_id"], "left")
+    return join_by_feature(entries, weights.select(*keys, "feature_id", "weight"), keys, strategy)
 
 
 def margins(weighted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparselearn.operators.model import attach_weights, margins
 from sparselearn.operators.samples import sample_entries
 from sparselearn.plans.training import TrainResult, train
 
@@ -59,15 +60,12 @@ def fit_logistic(
     return TrainResult(weights, result.history, result.workdir)
 
 
-def score_with_intercept(samples: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(sample_id, label, margin)`` under a model whose intercept has a null id."""
-    bias = weights.where(F.col("feature_id").isNull()).select(
-        F.lit(INTERCEPT_ID).cast("bigint").alias("feature_id"), "weight"
-    )
-    model = weights.where(F.col("feature_id").isNotNull()).unionByName(bias)
-    entries = sample_entries(with_intercept(samples))
-    joined = entries.join(model, "feature_id", "left")
-    return joined.groupBy("sample_id").agg(
-        F.max("label").alias("label"),
-        F.coalesce(F.sum(F.col("value") * F.col("weight")), F.lit(0.0)).alias("margin"),
-    )
+def score_with_intercept(samples: DataFrame, weights: DataFrame, strategy: str = "auto") -> DataFrame:
+    """``(sample_id, label, margin)`` under a model whose intercept has a null id.
+
+    The intercept is one number, added to each sample's sum.
+    """
+    bias = weights.where(F.col("feature_id").isNull()).agg(F.sum("weight")).first()[0] or 0.0
+    model = weights.where(F.col("feature_id").isNotNull())
+    sums = margins(attach_weights(sample_entries(samples), model, strategy=strategy))
+    return sums.withColumn("margin", F.col("margin") + F.lit(float(bias)))

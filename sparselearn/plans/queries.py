@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import (
@@ -532,7 +532,11 @@ def staged_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def score_staged(
-    samples: DataFrame, chosen: DataFrame, weights: DataFrame, keys: Sequence[str] = ()
+    samples: DataFrame,
+    chosen: DataFrame,
+    weights: DataFrame,
+    keys: Sequence[str] = (),
+    strategy: str = "auto",
 ) -> DataFrame:
     """Score staged samples with their dataset's model.
 
@@ -542,7 +546,7 @@ def score_staged(
     """
     scoped = samples.join(F.broadcast(chosen), "dataset")
     long = smp.explode_features(scoped, [*keys, "dataset", "run_id", "sample_id", "label"])
-    joined = long.join(weights, ["dataset", "feature_id"], "left")
+    joined = mdl.join_by_feature(long, weights, ["dataset"], strategy)
     bad_value = F.col("feature_id").isNotNull() & ~is_finite(F.col("value"))
     per_sample = joined.groupBy(*keys, "dataset", "run_id", "sample_id").agg(
         F.max("label").alias("label"),
@@ -760,37 +764,30 @@ def train_staged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.history
 
 
-def _runs_entries(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
-    """Training entries of each run's dataset, keyed by ``run_id``.
-
-    The run catalogue is joined by dataset, one row per run and dataset.
-    """
-    entries = ds.training_entries(spark, data_dir)
-    return entries.join(F.broadcast(runs.select("run_id", "dataset")), "dataset").select(
-        "run_id", *ds.ENTRY_COLUMNS
-    )
-
-
 def train_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submitted configuration on its dataset, trained in one plan."""
+    """Every submitted configuration on its dataset, over one copy of the data."""
     runs = _runs(spark, data_dir).where(F.col("dataset").isin(ds.AD, *ds.STAGED))
-    result = tr.train(
-        _runs_entries(spark, data_dir, runs),
-        keys=["run_id"],
-        schedule=runs.select("run_id", "num_iterations", "step_size"),
-    )
+    # The run catalogue is small metadata, one row per submitted run.
+    models = [
+        tr.Model(r.run_id, r.num_iterations, r.step_size, (r.dataset,))
+        for r in runs.select("run_id", "dataset", "num_iterations", "step_size").collect()
+    ]
+    result = tr.train_models(ds.training_entries(spark, data_dir), models, ["dataset"])
     root = output_dir(spark, "train_all_runs")
-    result.weights.write.partitionBy("run_id").parquet(os.path.join(root, "weights"))
-    write_run_loss_files(result.history, runs.select("run_id", "loss_file"), root)
-    return result.history
+    result.weights.select(F.col("model").alias("run_id"), "feature_id", "weight").write.partitionBy(
+        "run_id"
+    ).parquet(os.path.join(root, "weights"))
+    history = result.history.select(F.col("model").alias("run_id"), "iteration", "step_size", "loss")
+    write_run_loss_files(history, runs.select("run_id", "loss_file"), root)
+    return history
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish stopped or failed runs from their last NaN-free checkpoint.
 
-    Appends the new losses to a loss log, writes each new iteration's
-    weights as checkpoints and writes the run catalogue with the resumed
-    runs marked finished.
+    Writes the loss log with the new losses appended, the weights behind each
+    run's last loss as a new checkpoint, and the run catalogue with the
+    resumed runs marked finished.
     """
     runs = _runs(spark, data_dir)
     stopped = runs.where(
@@ -799,65 +796,45 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = _checkpoints(spark, data_dir)
     start = ck.usable_checkpoints(weights, stopped)
     todo = stopped.join(start.withColumnRenamed("iteration", "start_iteration"), "run_id")
-    initial = ck.weights_at(weights, start)
-    result = tr.train(
-        _runs_entries(spark, data_dir, todo),
-        keys=["run_id"],
-        schedule=todo.select("run_id", "num_iterations", "step_size", "start_iteration"),
-        initial_weights=initial,
+    models = [
+        tr.Model(r.run_id, r.num_iterations, r.step_size, start_iteration=r.start_iteration)
+        for r in todo.select("run_id", "num_iterations", "step_size", "start_iteration").collect()
+    ]
+    initial = ck.weights_at(weights, start).withColumnRenamed("run_id", "model")
+    result = tr.train_models(ds.impression_entries(spark, data_dir), models, initial_weights=initial)
+    history = result.history.where(F.col("model").isNotNull()).select(
+        F.col("model").alias("run_id"), "iteration", "step_size", "loss"
     )
     root = output_dir(spark, "resume_training")
     now = F.current_timestamp()
-    result.history.select(
-        "run_id", "iteration", "step_size", "loss", now.alias("logged_at")
-    ).write.mode("append").parquet(os.path.join(root, "loss_log"))
-    last = result.history.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
-    result.weights.join(last, "run_id").select(
+    log = read_table(spark, data_dir, "loss_log")
+    log.unionByName(history.withColumn("logged_at", now)).write.parquet(os.path.join(root, "loss_log"))
+    last = history.groupBy("run_id").agg(F.max("iteration").alias("iteration"))
+    result.weights.withColumnRenamed("model", "run_id").join(F.broadcast(last), "run_id").select(
         "run_id", "iteration", "feature_id", "weight", now.alias("written_at")
-    ).write.mode("append").parquet(os.path.join(root, "model_weights"))
-    resumed = todo.select("run_id", F.lit(True).alias("resumed"))
-    runs.join(resumed, "run_id", "left").select(
+    ).write.parquet(os.path.join(root, "model_weights"))
+    resumed = last.select("run_id", F.lit(True).alias("resumed"))
+    runs.join(F.broadcast(resumed), "run_id", "left").select(
         *[c for c in runs.columns if c != "status"],
         F.when(F.col("resumed"), F.lit("finished")).otherwise(F.col("status")).alias("status"),
     ).write.parquet(os.path.join(root, "train_runs"))
-    return result.history
+    return history
 
 
 def step_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five iterations at steps 1e-6, 1e-5 and 1e-4, trained side by side."""
     steps = [1e-6, 1e-5, 1e-4]
-    entries = ds.impression_entries(spark, data_dir).withColumn(
-        "sweep_step", F.explode(F.array(*[F.lit(s) for s in steps]))
-    )
-    schedule = entries.select("sweep_step").distinct().select(
-        "sweep_step", F.lit(5).alias("num_iterations"), F.col("sweep_step").alias("step_size")
-    )
-    result = tr.train(entries, keys=["sweep_step"], schedule=schedule)
-    hist = result.history
-    curve = hist.groupBy("sweep_step").agg(
+    models = [tr.Model(i, 5, step) for i, step in enumerate(steps)]
+    history = tr.train_models(ds.impression_entries(spark, data_dir), models).history
+    curve = history.groupBy("model").agg(
+        F.max(F.when(F.col("iteration") == 0, F.col("step_size"))).alias("step_size"),
         F.max(F.when(F.col("iteration") == 0, F.col("loss"))).alias("first_loss"),
         F.max(F.when(F.col("iteration") == 4, F.col("loss"))).alias("final_loss"),
     )
-    # Lowest finite final loss wins, ties to the smallest step; the three
-    # curve rows are reduced to one scalar.
-    finite = F.when(~F.isnan("final_loss"), F.col("final_loss"))
-    best_step = (
-        curve.where(finite.isNotNull())
-        .orderBy(finite.asc(), F.col("sweep_step").asc())
-        .select("sweep_step")
-        .first()
-    )
-    is_best = (
-        F.col("sweep_step") == F.lit(best_step["sweep_step"])
-        if best_step is not None
-        else F.lit(False)
-    )
-    return curve.select(
-        F.col("sweep_step").alias("step_size"),
-        "first_loss",
-        "final_loss",
-        is_best.alias("best"),
-    )
+    # Lowest final loss that is a number, ties to the smallest step; three rows.
+    rank = F.row_number().over(Window.orderBy(F.isnan("final_loss"), "final_loss", "step_size"))
+    best = (rank == 1) & ~F.isnan("final_loss")
+    return curve.select("step_size", "first_loss", "final_loss", best.alias("best"))
 
 
 # ------------------------------------------------------------ learned models
@@ -874,7 +851,7 @@ def fit_spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Weights per feature plus one null-feature row with the intercept.
     """
-    train_split = _staged_split(spark, data_dir, ds.SPAM, "train")
+    train_split = _staged_split(spark, data_dir, ds.SPAM, "train").where(F.col("label").isin(-1, 1))
     result = lrn.fit_logistic(train_split, iterations=30, rate=2.0)
     path = os.path.join(output_dir(spark, "fit_spam_classifier"), "weights")
     result.weights.write.parquet(path)
@@ -887,7 +864,7 @@ def predict_news_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     The model (with intercept) is fitted on the training split only; the
     holdout samples scored are those with label 0 or 1 and finite values.
     """
-    train_split = _staged_split(spark, data_dir, ds.NEWS, "train")
+    train_split = _staged_split(spark, data_dir, ds.NEWS, "train").where(F.col("label").isin(0, 1))
     result = lrn.fit_logistic(train_split, iterations=30, rate=1.0)
     holdout = _staged_split(spark, data_dir, ds.NEWS, "holdout").where(
         F.col("label").isin(0, 1)
