@@ -50,13 +50,15 @@ def label_of(toks: Column) -> Column:
     return F.when(first.rlike(f"^{INTEGER}$"), first.try_cast("int"))
 
 
-def line_reason(toks: Column) -> Column:
+def line_reason(toks: Column, any_size: bool = False) -> Column:
     """First reason a tokenised line is not training input, else null.
 
     ``label_range`` flags an integer label other than -1, 0 or 1; readers
-    that keep any integer label accept such lines.
+    that keep any integer label accept such lines.  An integer too large for
+    the label's type counts as one only with ``any_size``.
     """
     label = label_of(toks)
+    integer = F.try_element_at(toks, F.lit(1)).rlike(f"^{INTEGER}$") if any_size else label.isNotNull()
     bad_entry = F.exists(
         _entry_tokens(toks),
         lambda t: ~t.rlike(ENTRY)
@@ -65,9 +67,9 @@ def line_reason(toks: Column) -> Column:
     )
     return (
         F.when(F.size(toks) == 0, F.lit(BLANK))
-        .when(label.isNull(), F.lit(BAD_LABEL))
+        .when(~integer, F.lit(BAD_LABEL))
         .when(bad_entry, F.lit(BAD_TOKEN))
-        .when(~label.isin(-1, 0, 1), F.lit(LABEL_RANGE))
+        .when(label.isNull() | ~label.isin(-1, 0, 1), F.lit(LABEL_RANGE))
     )
 
 

@@ -41,6 +41,11 @@ def staged_training_entries(
     samples = staged_samples(spark, data_dir)
     if split is not None:
         samples = samples.where(F.col("split") == split)
+    return trainable_entries(samples)
+
+
+def trainable_entries(samples: DataFrame) -> DataFrame:
+    """The samples that training accepts, in long form with ``dataset``."""
     return sample_entries(samples, ["dataset"]).select("dataset", *ENTRY_COLUMNS)
 
 

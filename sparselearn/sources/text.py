@@ -55,7 +55,7 @@ def dedupe_landed_lines(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(["line_id"])
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, line_col: str = "line", any_size: bool = False) -> DataFrame:
     """Add ``label``, one-based ``features`` and ``reason`` to each line.
 
     ``reason`` is null for a valid training line, else the first of
@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         lines.withColumn(toks, tokens(F.col(line_col)))
         .withColumn(parsed, parse_line(F.col(toks)))
-        .withColumn("reason", line_reason(F.col(toks)))
+        .withColumn("reason", line_reason(F.col(toks), any_size))
         .withColumn("label", F.col(f"{parsed}.label"))
         .withColumn("features", F.col(f"{parsed}.features"))
         .drop(toks, parsed)
@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """``(line_id, valid, reason)`` for every line."""
-    return parse_lines(lines).select(
+    return parse_lines(lines, any_size=True).select(
         "line_id",
         F.col("reason").isNull().alias("valid"),
         "reason",
@@ -85,7 +85,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be training input, with where they came from."""
     return (
-        parse_lines(lines)
+        parse_lines(lines, any_size=True)
         .where(F.col("reason").isNotNull())
         .select("line_id", "file_path", "line_no", "line", "reason")
     )

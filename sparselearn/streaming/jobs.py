@@ -19,7 +19,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,7 @@ from sparselearn.operators import checkpoints as ck
 from sparselearn.operators.samples import normalize_labels, rebase_feature_ids, sample_entries
 from sparselearn.plans import datasets as ds
 from sparselearn.plans.queries import score_staged
+from sparselearn.plans.serving import holdout_checkpoint_losses
 from sparselearn.plans.training import train
 from sparselearn.session import output_dir, path_status, read_table
 from sparselearn.sources.text import parse_lines
@@ -424,3 +425,66 @@ __all__ = [
     "stream_window_loss",
     "table_stream",
 ]
+
+
+# -------------------------------------------------------------- checkpoints
+
+
+def score_checkpoints(
+    weights: DataFrame, runs: DataFrame, samples: DataFrame, root: str, checkpoint_path: str
+) -> StreamingQuery:
+    """Score each checkpoint of ``weights``, a stream, as its rows arrive.
+
+    Nothing in the stream says when a checkpoint is complete, and its rows may be
+    spread over batches.  So rows are kept under ``root``, and a batch scores every
+    checkpoint it adds to, with all rows that have arrived.  The newest score of a
+    checkpoint counts, and that of its last batch is the one for all its rows.
+    """
+    rows_path, scores_path = os.path.join(root, "weights"), os.path.join(root, "scores")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = batch.join(F.broadcast(runs.select("run_id", "dataset")), "run_id")
+        _write_batch(known.select("dataset", "run_id", "iteration", "feature_id", "weight"), rows_path, batch_id)
+        # A batch that is run again must not see what later ones left.
+        arrived = spark.read.parquet(rows_path).where(F.col("batch_id") <= batch_id)
+        touched = arrived.where(F.col("batch_id") == batch_id).select("run_id", "iteration").distinct()
+        whole = arrived.join(F.broadcast(touched), ["run_id", "iteration"], "left_semi")
+        _write_batch(holdout_checkpoint_losses(samples, whole), scores_path, batch_id)
+
+    return (
+        weights.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def checkpoint_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores so far: ``(run_id, iteration, samples, loss, improved)``.
+
+    ``improved`` tells whether the loss is below all earlier ones of the run.
+    """
+    path = os.path.join(root, "scores")
+    if path_status(spark, path) is None:
+        return spark.createDataFrame([], "run_id bigint, iteration int, samples bigint, loss double, improved boolean")
+    newest = (
+        spark.read.parquet(path)
+        .groupBy("run_id", "iteration")
+        .agg(F.max_by(F.struct("samples", "loss"), "batch_id").alias("score"))
+        .select("run_id", "iteration", "score.*")
+    )
+    number = F.when(~F.isnan("loss"), F.col("loss"))
+    earlier = Window.partitionBy("run_id").orderBy("iteration").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.coalesce(F.min(number).over(earlier), F.lit(float("inf")))
+    return newest.withColumn("improved", F.coalesce(number < best, F.lit(False)))
+
+
+def stream_checkpoint_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout loss of every checkpoint of the staged datasets' runs, as it is written."""
+    runs = read_table(spark, data_dir, "train_runs").where(F.col("dataset").isin(*ds.STAGED))
+    root = output_dir(spark, "stream_checkpoint_scores")
+    weights = table_stream(spark, data_dir, "model_weights")
+    samples = ds.staged_samples(spark, data_dir)
+    run_to_completion(score_checkpoints(weights, runs, samples, root, os.path.join(root, "_checkpoint")))
+    return checkpoint_scores(spark, root)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import UNORDERED, duck_rows, same_rows
-from sparselearn.plans import queries
+from sparselearn.plans import queries, serving
 from sparselearn.plans.oracles import oracle_queries
 from sparselearn.streaming import jobs as stream_jobs
 
@@ -13,7 +13,7 @@ SQL = oracle_queries()
 
 
 def _job(name):
-    return getattr(queries, name, None) or getattr(stream_jobs, name)
+    return next(getattr(m, name) for m in (queries, serving, stream_jobs) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sparselearn.plans import queries
 from sparselearn.sources.text import read_sparse
 from sparselearn.streaming import jobs
 
@@ -84,3 +85,44 @@ def test_incremental_training_continues_across_batches_and_restarts(spark, data_
     assert set(g) == set(w)
     assert all(abs(g[k] - w[k]) <= 1e-12 for k in w)
     assert spark.read.parquet(models).select("batch_id").distinct().count() == 2
+
+
+def test_checkpoint_scores_do_not_depend_on_batches_or_restarts(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    weights, runs, samples = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("model_weights", "train_runs", "sparse_samples"))
+    runs = runs.where("dataset in ('spam_urls', 'news_quality')")
+    landing = os.path.join(scratch, "landing")
+    # Every checkpoint is split over three deliveries, the last one with repeats.
+    part = F.pmod(F.xxhash64("feature_id", "iteration"), F.lit(3))
+    root = os.path.join(scratch, "scores")
+
+    def deliver(*parts):
+        for p in parts:
+            weights.where(part == p).coalesce(1).write.mode("append").parquet(os.path.join(landing, "model_weights.parquet"))
+        stream = jobs.table_stream(spark, landing, "model_weights", files_per_batch=1)
+        jobs.run_to_completion(jobs.score_checkpoints(stream, runs, samples, root, os.path.join(root, "_checkpoint")))
+        return {(r.run_id, r.iteration): (r.samples, r.loss, r.improved) for r in jobs.checkpoint_scores(spark, root).collect()}
+
+    deliver(0, 1)
+    in_parts = deliver(2, 0)
+    at_once = {(r.run_id, r.iteration): (r.samples, r.loss, r.improved) for r in jobs.stream_checkpoint_scores(spark, data).collect()}
+    assert in_parts.keys() == at_once.keys() and in_parts
+    for key, (count, loss, improved) in at_once.items():
+        assert in_parts[key][::2] == (count, improved) and (in_parts[key][1] == loss or abs(in_parts[key][1] - loss) < 1e-6 or loss != loss)
+
+
+def test_scores_survive_a_restart(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    samples = spark.read.parquet(os.path.join(data, "sparse_samples.parquet"))
+    chosen, weights = queries.staged_models(spark, data)
+    landing = os.path.join(scratch, "landing")
+    scores = os.path.join(scratch, "scores")
+    for p in (0, 1):
+        samples.where(F.col("sample_id") % 2 == p).write.mode("append").parquet(os.path.join(landing, "sparse_samples.parquet"))
+        stream = jobs.table_stream(spark, landing, "sparse_samples")
+        jobs.run_to_completion(jobs.score_stream(stream, chosen, weights, scores, os.path.join(scratch, "checkpoint")))
+    found = spark.read.parquet(scores).select("sample_id", "run_id", "probability")
+    want = queries.score_staged(samples, chosen, weights).select("sample_id", "run_id", "probability")
+    assert found.count() == want.count() == found.select("sample_id").distinct().count()
+    known = found.withColumnRenamed("probability", "p").join(want, ["sample_id", "run_id"])
+    assert known.where("abs(p - probability) > 1e-9 or (p is null) <> (probability is null)").count() == 0

@@ -160,3 +160,10 @@ def test_stage_text_reads_gzip(spark, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad")).collect()
     assert sorted(r.reason for r in bad) == ["bad_label", "blank"]
     assert all(r.file_path.endswith("part-0.svm.gz") for r in bad)
+
+
+def test_integers_too_large_for_a_label_are_out_of_range(spark):
+    rows = [(1, "99999999999 1:1"), (2, "99999999999 1"), (3, "9e3 1:1")]
+    lines = spark.createDataFrame(rows, "line_id bigint, line string")
+    assert {r.line_id: r.reason for r in txt.validate_lines(lines).collect()} == {1: "label_range", 2: "bad_token", 3: "bad_label"}
+    assert txt.parse_samples(lines).count() == 0
