@@ -6,7 +6,9 @@ Parquet to the folder that all executors share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselearn.llm import queries
@@ -20,12 +22,22 @@ from sparselearn.llm.tables import stored
 from sparselearn.session import read_table
 
 
-def _changed(documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """``texts`` with the columns of ``documents``, lengths brought up to date."""
-    if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        texts = texts.withColumn("n_chars", F.char_length("text").cast(kind))
-    return texts.select(*(F.col(f"`{c}`") for c in documents.columns))
+def _rewritten(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``documents`` with the texts that ``operator`` gives, and lengths brought up to date.
+
+    The operator gets the other columns as one, so none of them can clash with its own.
+    """
+    others = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("__others")
+    texts = operator(documents.select("doc_id", "text", others))
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        if name == "n_chars":
+            return F.char_length("text").cast(documents.schema[name].dataType).alias(name)
+        return F.col("__others")[name].alias(name)
+
+    return texts.select(*map(column, documents.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +48,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many of them share."""
-    return _changed(docs, drop_common_lines(docs))
+    return _rewritten(docs, drop_common_lines)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +71,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds."""
-    return _changed(docs, drop_repeated_passages(docs))
+    return _rewritten(docs, drop_repeated_passages)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
