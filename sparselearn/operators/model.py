@@ -46,7 +46,8 @@ def join_by_feature(
     hot_rows = hot.withColumn("is_hot", F.lit(True)).join(F.broadcast(hot_rows), on, "left")
     # A computed zero: a literal would drop out of the join's keys.
     place = F.pmod(F.col("feature_id"), F.lit(1))
-    dealt = F.pmod(F.xxhash64(*entries.columns), F.lit(partitions)) + 1
+    # Many more places than partitions, as places are dealt to partitions by hash.
+    dealt = F.pmod(F.xxhash64(*entries.columns), F.lit(16 * partitions)) + 1
     spread = entries.join(F.broadcast(hot_rows), on, "left").withColumn(
         "place", F.when(F.col("is_hot") | F.col("feature_id").isNull(), dealt).otherwise(place)
     )
