@@ -31,7 +31,7 @@ from sparselearn.llm.tables import stored
 END = b""
 #: Words with more than this share of all tokens are known to every task, so there
 #: are at most this many of them.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 #: Longer words go by their digest.
 LONGEST_WORD = 32
 #: Added to every count.

@@ -134,10 +134,14 @@ class LanguageModel:
             carried[:n] = through + own[at] @ recurrent
             stop -= n
         gradients["state"] = np.concatenate([k[0] for k in kept]).T @ own
-        order = np.argsort(inputs, kind="stable")
+        # The one token that stands for many is summed apart, as a product.
+        other = (inputs == OTHER).astype(np.float32)
+        order = np.argsort(inputs.astype(np.uint16), kind="stable")[: len(inputs) - np.count_nonzero(other)]
         tokens, starts = np.unique(inputs[order], return_index=True)
         gradients["input"] = np.zeros_like(self.weights["input"])
-        gradients["input"][tokens] = np.add.reduceat(fed[order], starts)
+        if len(order):
+            gradients["input"][tokens] = np.add.reduceat(fed.take(order, axis=0), starts)
+        gradients["input"][OTHER] = other @ fed
 
     def log_probabilities(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each document, given as its tokens.
