@@ -31,6 +31,8 @@ from sparselearn.llm.tables import stored
 BITS = 64
 #: Fingerprints on which candidates are estimated.  They decide the speed only.
 ESTIMATE_ROWS = 4096
+#: Fingerprints compared with all others at a time, which bounds the driver's memory.
+ESTIMATE_BLOCK = 256
 #: Shingles hashed at a time, which bounds the memory a long text takes.
 BLOCK = 1 << 16
 
@@ -117,6 +119,19 @@ def allocate(costs: list[list[float]], total: int) -> tuple[float, list[int]]:
     return best[total]
 
 
+def distance_counts(bits: np.ndarray) -> np.ndarray:
+    """How many ordered pairs of different rows of ``bits`` differ in 0, 1, 2 ... bits."""
+    bits = bits.astype(np.float32)
+    ones = bits.sum(axis=1)
+    seen = np.zeros(BITS + 1)
+    for start in range(0, len(bits), ESTIMATE_BLOCK):
+        block = slice(start, start + ESTIMATE_BLOCK)
+        apart = ones[block, None] + ones - 2 * bits[block] @ bits.T
+        seen += np.bincount(apart.astype(np.int64).ravel(), minlength=BITS + 1)
+    seen[0] -= len(bits)  # rows with themselves
+    return seen
+
+
 def plan_search(sample: np.ndarray, rows: int, max_bits: int) -> list[Part]:
     """Parts and thresholds for finding all of ``rows`` within ``max_bits``."""
     bits = np.unpackbits(sample.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -127,11 +142,7 @@ def plan_search(sample: np.ndarray, rows: int, max_bits: int) -> list[Part]:
     for m in range(2, max_bits + 2):
         groups, costs = group_correlated(agreement, m), []
         for group in groups:
-            part = bits[:, group].astype(np.float32)
-            ones = part.sum(axis=1)
-            apart = np.rint(ones[:, None] + ones[None, :] - 2 * part @ part.T).astype(int)
-            seen = np.bincount(apart.ravel(), minlength=BITS + 1).astype(float)
-            seen[0] -= len(bits)  # rows with themselves
+            seen = distance_counts(bits[:, group])
             # One pair more than seen in each class, spread as if bits were fair.
             chance = [comb(len(group), d) / 2 ** len(group) for d in range(BITS + 1)]
             near = np.cumsum((seen + np.array(chance)) / (seen.sum() + 1))
