@@ -20,6 +20,11 @@ TABLES = [
     "model_weights",
     "train_runs",
     "loss_log",
+    "orders",
+    "lineitem",
+    "part",
+    "customer",
+    "events",
 ]
 
 

@@ -5,15 +5,16 @@ import os
 import pytest
 
 from compare import UNORDERED, duck_rows, same_rows
-from sparselearn.plans import queries, serving
+from sparselearn.plans import diagnosis, features, queries, serving
 from sparselearn.plans.oracles import oracle_queries
+from sparselearn.streaming import clicks
 from sparselearn.streaming import jobs as stream_jobs
 
 SQL = oracle_queries()
 
 
 def _job(name):
-    return next(getattr(m, name) for m in (queries, serving, stream_jobs) if hasattr(m, name))
+    return next(getattr(m, name) for m in (queries, serving, features, diagnosis, stream_jobs, clicks) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
