@@ -47,7 +47,7 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["clamped_samples", "margins", "predict", "sample_loss"])
+@pytest.mark.parametrize("name", ["clamped_samples", "margins", "predict", "sample_loss", "total_loss"])
 def test_scoring_never_sorts_entries(spark, tables, large_model, name):
     scored = getattr(queries, name)(spark, tables)
     assert "SortMergeJoin [feature_id" not in plan_of(scored)
