@@ -19,7 +19,7 @@ def microseconds(time: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
 
 
-def sums_before(table: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
+def sums_before(table: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``table`` with what the earlier rows of the same ``keys`` sum up to.
 
     ``table`` has one row per ``keys`` and ``order``, none of them null.  Adds a
@@ -31,10 +31,11 @@ def sums_before(table: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     """
     spark = table.sparkSession
     checkpoint_dir(spark)
+    partitions = partitions or shuffle_partitions(spark)
     keys, sums = list(keys), list(sums)
     # Fixed by the checkpoint: a second run might cut the ranges elsewhere.
     ranged = (
-        table.repartitionByRange(shuffle_partitions(spark), *keys, order)
+        table.repartitionByRange(partitions, *keys, order)
         .withColumn("__part", F.spark_partition_id())
         .checkpoint()
     )
@@ -46,7 +47,7 @@ def sums_before(table: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
 
     until = last.select(*keys, "__part", *(F.coalesce(F.sum(s).over(earlier("__part", *keys)), F.lit(0)).alias(f"__{s}_until") for s in sums))
     whole = last.groupBy(*keys).agg(*(F.sum(s).alias(f"__{s}_whole") for s in sums))
-    inside = ranged.withColumns({f"__{s}_inside": F.sum(s).over(earlier(order, "__part", *keys)) for s in sums})
+    inside = ranged.repartition(partitions, "__part", *keys).withColumns({f"__{s}_inside": F.sum(s).over(earlier(order, "__part", *keys)) for s in sums})
     known = inside.join(F.broadcast(until), [*keys, "__part"], "left").join(F.broadcast(whole), keys, "left")
     # A partition that a key doesn't end is the last one that holds it.
     return known.select(

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import is_finite
 from sparselearn.operators.samples import pack_entries
 from sparselearn.operators.timelines import followed_within, microseconds, sums_before
 from sparselearn.plans.serving import number_features
-from sparselearn.session import output_dir, read_table
+from sparselearn.session import output_dir, partitions_for, read_table
 from sparselearn.sources.text import render_samples
 
 DAY = 86_400_000_000
@@ -26,13 +26,19 @@ def feature_history(entries: DataFrame) -> DataFrame:
     ``(sample_id, feature_id, prior_samples, prior_positives)`` for each feature that
     a sample holds.  Samples of one moment don't see each other.
     """
-    samples = entries.groupBy("sample_id").agg(F.max("label").alias("label"), F.min("event_time").alias("event_time"))
-    stored = entries.where(F.col("feature_id").isNotNull() & F.col("value").isNotNull())
-    held = stored.select("sample_id", "feature_id").distinct().join(samples, "sample_id")
+    partitions, own = partitions_for(entries), Window.partitionBy("sample_id")
+    samples = entries.repartition(partitions, "sample_id").withColumns(
+        {"label": F.max("label").over(own), "event_time": F.min("event_time").over(own)}
+    )
+    stored = samples.where(F.col("feature_id").isNotNull() & F.col("value").isNotNull())
+    distinct = stored.select("sample_id", "feature_id", "label", "event_time").distinct()
+    # Pairs hardly repeat, so each task gets a bounded number of them.
+    held = distinct.repartition(partitions, "feature_id", "event_time")
     moments = held.groupBy("feature_id", "event_time").agg(
         F.count(F.lit(1)).alias("samples"), F.count_if(F.col("label") == 1).alias("positives")
     )
-    past = sums_before(moments, ["feature_id"], "event_time", ["samples", "positives"])
+    past = sums_before(moments, ["feature_id"], "event_time", ["samples", "positives"], partitions)
+    past = past.repartition(partitions, "feature_id", "event_time")
     return held.join(past, ["feature_id", "event_time"]).select(
         "sample_id",
         "feature_id",

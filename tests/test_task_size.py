@@ -7,6 +7,7 @@ import pytest
 
 from sparselearn import session
 from sparselearn.plans import queries
+from sparselearn.plans.features import feature_history
 
 DAY = dt.datetime(2026, 3, 1)
 ENTRIES = "sample_id bigint, label int, feature_id bigint, value double, event_time timestamp"
@@ -52,3 +53,9 @@ def test_scoring_never_sorts_entries(spark, tables, large_model, name):
     scored = getattr(queries, name)(spark, tables)
     assert "SortMergeJoin [feature_id" not in plan_of(scored)
     scored.collect()
+
+
+def test_history_is_dealt_to_more_tasks_when_longer(spark, large_model):
+    found = feature_history(made_up_entries(spark))
+    assert found.rdd.getNumPartitions() == 20
+    assert found.count() == 1000
