@@ -55,6 +55,13 @@ def test_scoring_never_sorts_entries(spark, tables, large_model, name):
     scored.collect()
 
 
+@pytest.mark.parametrize("name", ["checkpoint_losses"])
+def test_checkpoint_losses_never_sort_entries(spark, tables, large_model, name):
+    found = getattr(queries, name)(spark, tables)
+    assert "SortMergeJoin [feature_id" not in plan_of(found)
+    assert found.count() == 1
+
+
 def test_history_is_dealt_to_more_tasks_when_longer(spark, large_model):
     found = feature_history(made_up_entries(spark))
     assert found.rdd.getNumPartitions() == 20
