@@ -55,7 +55,7 @@ def test_scoring_never_sorts_entries(spark, tables, large_model, name):
     scored.collect()
 
 
-@pytest.mark.parametrize("name", ["checkpoint_losses"])
+@pytest.mark.parametrize("name", ["checkpoint_losses", "loss_log_audit"])
 def test_checkpoint_losses_never_sort_entries(spark, tables, large_model, name):
     found = getattr(queries, name)(spark, tables)
     assert "SortMergeJoin [feature_id" not in plan_of(found)
