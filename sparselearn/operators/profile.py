@@ -1,6 +1,6 @@
 """Dataset profiles and data-quality reports over long-form entries.
 
-Every report here is a grouped aggregate that Spark computes with partial
+Nearly every report here is a grouped aggregate that Spark computes with partial
 (map-side) aggregation, so a hot feature or a long sample never lands whole
 in one task.  Totals that a ratio needs are taken as one scalar.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import is_finite
+from sparselearn.session import partitions_for
 
 
 def dataset_profile(entries: DataFrame) -> DataFrame:
@@ -123,9 +124,14 @@ def label_audit(samples: DataFrame) -> DataFrame:
 
 
 def repeated_feature_entries(entries: DataFrame) -> DataFrame:
-    """``(sample_id, feature_id)`` pairs stored more than once."""
+    """``(sample_id, feature_id)`` pairs stored more than once.
+
+    Hardly any pair repeats, so rows are shuffled before they are grouped: summing
+    them up where they are read would only fill the memory.
+    """
     return (
         entries.where(F.col("feature_id").isNotNull())
+        .repartition(partitions_for(entries), "sample_id", "feature_id")
         .groupBy("sample_id", "feature_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from sparselearn import session
+from sparselearn.operators.profile import repeated_feature_entries
 from sparselearn.plans import queries
 from sparselearn.plans.features import feature_history
 
@@ -62,6 +63,13 @@ def test_checkpoint_losses_never_sort_entries(spark, tables, large_model, name):
     assert found.count() == 1
 
 
+def test_repeated_features_are_shuffled_first(spark, large_model):
+    entries = made_up_entries(spark)
+    found = repeated_feature_entries(entries.unionByName(entries.where("feature_id = 30")))
+    assert found.rdd.getNumPartitions() == 20
+    assert [(r.sample_id, r.feature_id, r.rows) for r in found.collect()] == [(1, 30, 2)]
+
+
 def test_history_is_dealt_to_more_tasks_when_longer(spark, large_model):
     found = feature_history(made_up_entries(spark))
     assert found.rdd.getNumPartitions() == 20
