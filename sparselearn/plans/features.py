@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparselearn.functions.logistic import is_finite
+from sparselearn.operators.model import join_by_feature
 from sparselearn.operators.samples import pack_entries
 from sparselearn.operators.timelines import followed_within, microseconds, sums_before
 from sparselearn.plans.serving import number_features
@@ -78,18 +79,25 @@ def order_features(samples: DataFrame, lineitem: DataFrame, part: DataFrame, cus
     """Named features of orders: ``(sample_id, label, feature, value)``.
 
     ``samples`` are those of :func:`order_outcomes`.  Quantities are summed up by part
-    before brands and types are looked up.
+    first.
     """
 
     def named(prefix: str, column: str) -> F.Column:
         return F.concat(F.lit(f"{prefix}="), F.col(column).cast("string"))
 
     counted = lineitem.where(F.col("l_partkey").isNotNull() & is_finite(F.col("l_quantity")))
-    parts = counted.groupBy("l_orderkey", "l_partkey").agg(F.sum("l_quantity").alias("value"))
+    # Each line becomes three features.  Everything about an order stays in its partition.
+    partitions = 3 * partitions_for(lineitem)
+    lines = counted.select("l_orderkey", "l_partkey", "l_quantity").join(
+        part.select("p_partkey", "p_brand", "p_type").hint("shuffle_hash"), F.col("l_partkey") == F.col("p_partkey"), "left"
+    )
+    parts = lines.repartition(partitions, "l_orderkey").groupBy("l_orderkey", "l_partkey", "p_brand", "p_type").agg(
+        F.sum("l_quantity").alias("value")
+    )
+    known = samples.select("sample_id", "label").repartition(partitions, "sample_id")
     names = F.array(named("part", "l_partkey"), named("brand", "p_brand"), named("type", "p_type"))
     bought = (
-        parts.join(samples.select("sample_id", "label"), F.col("l_orderkey") == F.col("sample_id"))
-        .join(part.select("p_partkey", "p_brand", "p_type"), F.col("l_partkey") == F.col("p_partkey"), "left")
+        parts.join(known, F.col("l_orderkey") == F.col("sample_id"))
         .select("sample_id", "label", F.explode(names).alias("feature"), "value")
         .groupBy("sample_id", "label", "feature")
         .agg(F.sum("value").alias("value"))
@@ -111,9 +119,11 @@ def write_training_text(features: DataFrame, path: str) -> None:
     feature, with the one-based id that stands for it in the text.
     """
     ids, _ = number_features(features.select(F.col("feature").alias("feature_id")), os.path.join(path, "numbering"))
-    ids = ids.withColumnRenamed("feature_id", "feature")
-    ids.select("feature", (F.col("new_id") + 1).alias("feature_id")).write.parquet(os.path.join(path, "names"))
-    entries = features.join(ids, "feature").select("sample_id", "label", F.col("new_id").alias("feature_id"), "value")
+    ids.select(F.col("feature_id").alias("feature"), (F.col("new_id") + 1).alias("feature_id")).write.parquet(os.path.join(path, "names"))
+    # Some features, such as the past orders, are in every sample.
+    numbered = join_by_feature(features.withColumnRenamed("feature", "feature_id"), ids)
+    entries = numbered.select("sample_id", "label", F.col("new_id").alias("feature_id"), "value")
+    entries = entries.repartition(partitions_for(features), "sample_id")
     render_samples(pack_entries(entries)).select("line").write.text(os.path.join(path, "text"))
 
 

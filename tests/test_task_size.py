@@ -8,7 +8,7 @@ import pytest
 from sparselearn import session
 from sparselearn.operators.profile import repeated_feature_entries
 from sparselearn.plans import queries
-from sparselearn.plans.features import feature_history
+from sparselearn.plans.features import feature_history, order_features
 
 DAY = dt.datetime(2026, 3, 1)
 ENTRIES = "sample_id bigint, label int, feature_id bigint, value double, event_time timestamp"
@@ -74,3 +74,13 @@ def test_history_is_dealt_to_more_tasks_when_longer(spark, large_model):
     found = feature_history(made_up_entries(spark))
     assert found.rdd.getNumPartitions() == 20
     assert found.count() == 1000
+
+
+def test_order_features_are_dealt_to_more_tasks_when_longer(spark, large_model):
+    samples = spark.range(100).selectExpr("id sample_id", "id o_custkey", "1 label", "id past_orders")
+    lines = spark.range(1000).selectExpr("id % 100 l_orderkey", "id % 7 l_partkey", "2.0D l_quantity")
+    part = spark.range(7).selectExpr("id p_partkey", "'a' p_brand", "'b' p_type")
+    customer = spark.range(100).selectExpr("id c_custkey", "'c' c_mktsegment")
+    found = order_features(samples, lines, part, customer)
+    assert found.rdd.getNumPartitions() > 60
+    assert found.where("feature = 'brand=a'").selectExpr("sum(value)").first()[0] == 2000
