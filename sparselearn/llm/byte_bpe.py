@@ -116,14 +116,25 @@ class ByteBpe:
 
     def _merge(self, part: str) -> bytes:
         """The ids of one match of the split pattern."""
-        spelled = part.encode().decode("latin-1").translate(self._spelling)
+        if part.isascii() and part.isprintable():
+            spelled = part.replace(" ", self._spelling[0x20])
+        else:
+            spelled = part.encode().decode("latin-1").translate(self._spelling)
         ids = [token.id for token in self._model.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_piece(self, text: str) -> bytes:
-        """As :meth:`_encode`, for texts without special tokens."""
-        if self._splits and SETTLED.fullmatch(text):
-            return b"".join(map(self._parts.__getitem__, SPLIT.findall(text)))
+        """As :meth:`_encode`, for texts without special tokens.
+
+        A piece that is one part is remembered as a piece, so not as a part too.
+        """
+        if self._splits:
+            word = text.removeprefix(" ")
+            if word.isascii() and word.isalpha():
+                return self._merge(text)
+            if SETTLED.fullmatch(text):
+                found = SPLIT.findall(text)
+                return self._merge(text) if len(found) == 1 else b"".join(map(self._parts.__getitem__, found))
         return self._encode(text)
 
     def _encode(self, text: str) -> bytes:
@@ -223,13 +234,30 @@ def decode_ids(ids: Column, definition: str) -> Column:
     return decode(ids)
 
 
+@lru_cache(maxsize=1)
+def _decimals(size: int) -> np.ndarray:
+    """The numbers below ``size`` in decimal, each with a space behind it."""
+    found = np.empty(size, dtype=object)
+    found[:] = [b"%d " % i for i in range(size)]
+    return found
+
+
+def decimal_ids(ids: np.ndarray) -> bytes:
+    """Decimal ids joined by one space."""
+    if not len(ids):
+        return b""
+    # Sizes are powers of two, so that texts share the numbers written before.
+    size = max(1 << 16, 1 << int(ids.max()).bit_length())
+    if size > 1 << 20 or ids.min() < 0:
+        return " ".join(map(str, ids.tolist())).encode()
+    return b"".join(_decimals(size)[ids].tolist())[:-1]
+
+
 def ids_sha256(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by one space, in lower-case hex."""
 
     @F.arrow_udf("string")
     def digest(rows: pa.Array) -> pa.Array:
-        return pa.array(
-            [hashlib.sha256(" ".join(map(str, r.tolist())).encode()).hexdigest() for r in _id_rows(rows)], pa.string()
-        )
+        return pa.array([hashlib.sha256(decimal_ids(r)).hexdigest() for r in _id_rows(rows)], pa.string())
 
     return digest(ids)

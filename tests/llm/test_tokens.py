@@ -49,6 +49,17 @@ def test_special_tokens_are_found_as_the_tokenizer_file_says():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == expected
 
 
+def test_a_word_is_remembered_once(codec):
+    own = bpe.ByteBpe(codec)
+    own.encode("some words and größer ones")
+    assert not own._parts
+
+
+@pytest.mark.parametrize("ids", [[], [0, 7, 50000], [1 << 17, 3], [1 << 30, 5]])
+def test_ids_are_written_in_decimal(ids):
+    assert bpe.decimal_ids(np.array(ids, np.int32)) == " ".join(map(str, ids)).encode()
+
+
 def test_offsets_point_at_characters(codec):
     own = bpe.ByteBpe(codec)
     ids = np.frombuffer(own.encode("a 😀b"), "<u4")
