@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids, and ids back to bytes and text.
 
-The ``tokenizers`` library does the encoding.  Its vocabulary writes each byte
-as a printable character, so the rank file's byte strings are mapped to such
-characters first, and decoding maps them back.  The vocabulary file is read
+The ``tokenizers`` library does the encoding, or ``tiktoken`` where a definition says no
+more than a rank file does.  The former's vocabulary writes each byte as a printable
+character, so the rank file's byte strings are mapped to such characters first, and
+decoding maps them back.  The vocabulary file is read
 once on the driver and travels to the executors with the function, so only
 the driver needs to reach it.
 
@@ -21,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -48,6 +50,17 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def rank_merges(ranks: dict[bytes, int]) -> list[tuple[bytes, bytes]]:
+    """Every pair of tokens that makes up another, in the order they are merged."""
+    merges = []
+    for token in sorted(ranks, key=ranks.get):
+        cuts = ((token[:i], token[i:]) for i in range(1, len(token)))
+        known = [c for c in cuts if c[0] in ranks and c[1] in ranks]
+        known.sort(key=lambda cut: (ranks[cut[0]], ranks[cut[1]]))
+        merges += known
+    return merges
+
+
 def tokenizer_from_ranks(path: str) -> str:
     """The ``tokenizers`` JSON of a rank file (base64 token, rank per line)."""
     with open(path, "rb") as lines:
@@ -55,12 +68,7 @@ def tokenizer_from_ranks(path: str) -> str:
     ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
     characters = byte_characters()
     spell = {t: "".join(characters[b] for b in t) for t in ranks}
-    merges = []
-    for token in sorted(ranks, key=ranks.get):
-        cuts = ((token[:i], token[i:]) for i in range(1, len(token)))
-        known = [c for c in cuts if c[0] in ranks and c[1] in ranks]
-        known.sort(key=lambda cut: (ranks[cut[0]], ranks[cut[1]]))
-        merges += [(spell[a], spell[b]) for a, b in known]
+    merges = [(spell[a], spell[b]) for a, b in rank_merges(ranks)]
     model = models.BPE({spell[t]: r for t, r in ranks.items()}, merges, ignore_merges=True)
     tokenizer = Tokenizer(model)
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
@@ -92,6 +100,19 @@ def splits_by_pattern(definition: dict) -> bool:
     return pattern and len(others) == 1 and not bytewise["use_regex"]
 
 
+def rank_encoding(definition: dict) -> tiktoken.Encoding | None:
+    """The encoding of a ``tokenizers`` definition that ranks alone can state, else None."""
+    model = definition["model"]
+    if definition["added_tokens"] or not model.get("ignore_merges") or not splits_by_pattern(definition):
+        return None
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items()}
+    merges = [tuple(bytes(byte_of[c] for c in token) for token in pair) for pair in model["merges"]]
+    if merges != rank_merges(ranks):
+        return None
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class ByteBpe:
     """Encoder and decoder of one byte-level vocabulary."""
 
@@ -100,6 +121,7 @@ class ByteBpe:
         self._model = self.tokenizer.model
         self._spelling = dict(enumerate(byte_characters()))
         self._splits = splits_by_pattern(json.loads(definition))
+        self._ranked = rank_encoding(json.loads(definition))
         self._parts = Remembered(self._merge)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         specials = {t["id"]: t["content"] for t in json.loads(definition)["added_tokens"]}
@@ -143,6 +165,11 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if self._ranked:
+            try:
+                return self._ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:
+                pass  # Millions of spaces in a row are too many for its pattern.
         if any(special in text for special in self._special_texts):
             return self._encode(text)
         return self._by_piece(text)

@@ -49,6 +49,24 @@ def test_special_tokens_are_found_as_the_tokenizer_file_says():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == expected
 
 
+def test_texts_of_a_rank_file_are_encoded_whole(codec):
+    own = bpe.ByteBpe(codec)
+    assert own.decode(np.frombuffer(own.encode("some words and größer ones"), "<u4")) == "some words and größer ones"
+    assert not own._by_piece._spaced and not own._by_piece._chunks
+
+
+def test_a_word_is_remembered_once_beside_special_tokens():
+    own = bpe.ByteBpe(bpe.tokenizer_from_json(queries.tokenizer_file("byte_bpe_50k.json")))
+    own.encode("some words and größer ones")
+    assert own._by_piece._spaced and not own._parts
+
+
+def test_endless_spaces_are_encoded(codec):
+    own = bpe.ByteBpe(codec)
+    text = "a" + " " * 2_000_000 + "b"
+    assert own.decode(np.frombuffer(own.encode(text), "<u4")) == text
+
+
 def test_a_word_is_remembered_once(codec):
     own = bpe.ByteBpe(codec)
     own.encode("some words and größer ones")
