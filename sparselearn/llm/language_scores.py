@@ -101,17 +101,25 @@ class Reader:
 
     def __init__(self, known: list[bytes]):
         self._numbers = {word: i for i, word in enumerate(known)}
+        self._digests = any(len(word) > LONGEST_WORD for word in known)
+
+    def numbers(self, text: bytes) -> np.ndarray:
+        """Number of each word, -1 for one that isn't known."""
+        found = words(text)
+        if self._digests:
+            found = map(word_key, found)
+        return np.fromiter(map(self._numbers.get, found, repeat(-1)), np.int32)
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, Counter]:
         """Number of each word, -1 for one that isn't known, and all of these."""
         found = words(text)
         numbers = np.fromiter(map(self._numbers.get, found, repeat(-1)), np.int32, len(found))
-        others = Counter()
-        for i in np.flatnonzero(numbers < 0).tolist():
-            key = word_key(found[i])
-            numbers[i] = self._numbers.get(key, -1)
-            if numbers[i] < 0:
-                others[key] += 1
+        unknown = np.flatnonzero(numbers < 0).tolist()
+        keys = [word_key(found[i]) for i in unknown]
+        if self._digests:
+            numbers[unknown] = [self._numbers.get(key, -1) for key in keys]
+            keys = [key for key in keys if key not in self._numbers]
+        others = Counter(keys)
         return numbers, others
 
 
@@ -141,11 +149,11 @@ def learn(texts: DataFrame, known: list[bytes], start: LanguageModel) -> Languag
         sent = spark.sparkContext.broadcast(state)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            read = Reader(words_known.value)
+            read = Reader(words_known.value[:VOCABULARY])
             model, squares = start.unpacked(sent.value)
             tokens = 0
             for batch in batches:
-                documents = [model_tokens(read(t or b"")[0]) for t in batch["text"].cast(pa.binary()).to_pylist()]
+                documents = [model_tokens(read.numbers(t or b"")) for t in batch["text"].cast(pa.binary()).to_pylist()]
                 model.learn(documents, squares)
                 tokens += sum(map(len, documents))
             if tokens:

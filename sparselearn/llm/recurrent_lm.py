@@ -117,23 +117,23 @@ class LanguageModel:
     def _inputs_back(self, kept: list, errors: np.ndarray, inputs: np.ndarray, gradients: dict) -> None:
         """Follow the errors at the states back through a window."""
         recurrent = self.weights["state"].T.copy()
-        fed, own = np.empty((2, len(inputs), 3 * STATE), np.float32)
+        before, old, reset, keep, new = map(np.concatenate, zip(*kept))
+        # What reaches the gates and the new state for each unit of error at a state.
+        inner = (1 - keep) * (1 - new * new)
+        scaled = inner * reset
+        shares = np.stack([2 * scaled * old * (1 - reset), 2 * keep * (before - new) * (1 - keep), scaled], axis=1)
+        own, totals = np.empty_like(shares), np.empty_like(keep)
         carried, stop = np.zeros_like(kept[0][0]), len(inputs)
-        for before, old, reset, keep, new in reversed(kept):
-            n = len(before)
+        for n in (len(k[0]) for k in reversed(kept)):
             at = slice(stop - n, stop)
-            error = errors[at, :STATE] + carried[:n]
-            through = error * keep
-            inner = (error - through) * (1 - new * new)
-            scaled = inner * reset
-            fed[at, :STATE] = 2 * scaled * old * (1 - reset)
-            fed[at, STATE : 2 * STATE] = 2 * through * (before - new) * (1 - keep)
-            fed[at, 2 * STATE :] = inner
-            own[at, : 2 * STATE] = fed[at, : 2 * STATE]
-            own[at, 2 * STATE :] = scaled
-            carried[:n] = through + own[at] @ recurrent
+            error = np.add(errors[at, :STATE], carried[:n], out=totals[at])
+            np.multiply(shares[at], error[:, None], out=own[at])
+            carried[:n] = error * keep[at] + own[at].reshape(n, -1) @ recurrent
             stop -= n
-        gradients["state"] = np.concatenate([k[0] for k in kept]).T @ own
+        own = own.reshape(len(inputs), -1)
+        gradients["state"] = before.T @ own
+        fed = own
+        fed[:, 2 * STATE :] = totals * inner
         # The one token that stands for many is summed apart, as a product.
         other = (inputs == OTHER).astype(np.float32)
         order = np.argsort(inputs.astype(np.uint16), kind="stable")[: len(inputs) - np.count_nonzero(other)]

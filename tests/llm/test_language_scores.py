@@ -116,3 +116,13 @@ def test_held_out_texts_get_likelier_by_learning(spark):
     gain = held_out.agg(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0]
     # Knowing the language is worth log10(2) = 0.30 for each word but the first.
     assert gain > 0.2
+
+
+def test_numbers_of_words_need_no_count_of_the_others():
+    long = b"x" * 40
+    known, text = [b"a", ls.word_key(long)], b"A b " + long + b" " + long + b"y b"
+    for words in (known, known[:1]):
+        read = ls.Reader(words)
+        numbers, others = read(text)
+        assert numbers.tolist() == read.numbers(text).tolist() == [0, -1, len(words) - 1 or -1, -1, -1, -1]
+        assert others[b"b"] == 2 and others[ls.word_key(long)] == 2 - len(words) and sum(others.values()) == 6 - len(words)
