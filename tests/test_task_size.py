@@ -4,10 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sparselearn import session
 from sparselearn.operators.profile import repeated_feature_entries
-from sparselearn.plans import queries
+from sparselearn.plans import queries, selection
 from sparselearn.plans.features import feature_history, order_features
 
 DAY = dt.datetime(2026, 3, 1)
@@ -84,3 +85,18 @@ def test_order_features_are_dealt_to_more_tasks_when_longer(spark, large_model):
     found = order_features(samples, lines, part, customer)
     assert found.rdd.getNumPartitions() > 60
     assert found.where("feature = 'brand=a'").selectExpr("sum(value)").first()[0] == 2000
+
+
+@pytest.mark.parametrize("job", [queries.step_size_sweep, selection.shuffle_join_training], ids=lambda job: job.__name__)
+def test_large_models_learn_without_shuffling_entries(spark, tables, large_model, monkeypatch, job):
+    shuffled = []
+    keep = DataFrame.repartition
+
+    def spy(table, *args):
+        shuffled.append("sample_id" in table.columns)
+        return keep(table, *args)
+
+    monkeypatch.setattr(DataFrame, "repartition", spy)
+    assert job(spark, tables).count() > 0
+    # Only once, to bring each sample's entries together.
+    assert shuffled.count(True) == 1
